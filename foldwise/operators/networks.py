@@ -42,6 +42,8 @@ class NetSpec:
 
 def init_params(spec: NetSpec) -> list[np.ndarray]:
     """Weights and biases uniform in +-1/sqrt(fan_in), from the spec's seed."""
+    if isinstance(spec, ConvSpec):
+        return conv_init(spec)
     rng = np.random.default_rng(spec.seed)
     params = []
     for fan_in, fan_out in zip(spec.layers[:-1], spec.layers[1:]):
@@ -52,6 +54,8 @@ def init_params(spec: NetSpec) -> list[np.ndarray]:
 
 
 def forward(spec: NetSpec, params: list[np.ndarray], x: np.ndarray, keep: bool = False):
+    if isinstance(spec, ConvSpec):
+        return conv_forward(spec, params, x, keep)
     acts = spec.activations()
     h = x
     cache = [h]
@@ -94,6 +98,8 @@ def _out_grad(spec: NetSpec, out: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def gradients(spec: NetSpec, params: list[np.ndarray], x: np.ndarray, y: np.ndarray):
     """Mean loss and its gradient for every parameter (backpropagation)."""
+    if isinstance(spec, ConvSpec):
+        return conv_gradients(spec, params, x, y)
     acts = spec.activations()
     out, cache = forward(spec, params, x, keep=True)
     delta = _out_grad(spec, out, y)
@@ -156,6 +162,14 @@ def epoch_order(row_ids: np.ndarray, seed: int, epoch: int) -> np.ndarray:
     return np.lexsort((row_ids, keys))
 
 
+def forward_chunked(spec: NetSpec, params: list[np.ndarray], x: np.ndarray, chunk: int = 1024) -> np.ndarray:
+    """Outputs for many rows in bounded chunks (activations of a convolution
+    over a whole set would not fit in memory)."""
+    if len(x) <= chunk:
+        return forward(spec, params, x)
+    return np.concatenate([forward(spec, params, x[s:s + chunk]) for s in range(0, len(x), chunk)])
+
+
 def run_epochs(spec: NetSpec, params: list[np.ndarray], state: dict, x: np.ndarray, y: np.ndarray,
                row_ids: np.ndarray, first_epoch: int, n_epochs: int, evals: dict | None = None,
                history: list | None = None):
@@ -176,7 +190,7 @@ def run_epochs(spec: NetSpec, params: list[np.ndarray], state: dict, x: np.ndarr
         if evals is not None and history is not None:
             with np.errstate(over="ignore", invalid="ignore"):
                 for name, (ex, ey) in evals.items():
-                    history.append((e, name, loss_value(spec, forward(spec, params, ex), ey)))
+                    history.append((e, name, loss_value(spec, forward_chunked(spec, params, ex), ey)))
     return params, state
 
 
@@ -186,9 +200,114 @@ def flatten(params: list[np.ndarray]) -> np.ndarray:
 
 def unflatten(spec: NetSpec, flat: np.ndarray) -> list[np.ndarray]:
     out, pos = [], 0
-    for fan_in, fan_out in zip(spec.layers[:-1], spec.layers[1:]):
-        out.append(flat[pos:pos + fan_in * fan_out].reshape(fan_in, fan_out))
-        pos += fan_in * fan_out
-        out.append(flat[pos:pos + fan_out].copy())
-        pos += fan_out
+    for shape in param_shapes(spec):
+        size = int(np.prod(shape))
+        out.append(flat[pos:pos + size].reshape(shape).copy())
+        pos += size
+    return out
+
+
+# --------------------------------------------------------------------------
+# Convolutional classifier: 3x3 convolutions with padding 1 and ReLU, no
+# pooling, then dense layers; one channel in.
+
+@dataclass(frozen=True)
+class ConvSpec(NetSpec):
+    """``channels`` of the 3x3 convolutions (input first), image size, and
+    the dense ``layers`` after flattening (first entry = channels x h x w)."""
+
+    channels: tuple[int, ...] = (1, 32, 64)
+    height: int = 16
+    width: int = 16
+
+
+def conv_spec(height: int, width: int, channels=(1, 32, 64), hidden: int = 128, **kw) -> ConvSpec:
+    flat = channels[-1] * height * width
+    return ConvSpec(layers=(flat, hidden, 1), channels=tuple(channels), height=height, width=width, **kw)
+
+
+def _im2col(x: np.ndarray) -> np.ndarray:
+    """(n, c, h, w) -> (n*h*w, c*9) patches of the zero-padded input."""
+    n, c, h, w = x.shape
+    xp = np.pad(x, ((0, 0), (0, 0), (1, 1), (1, 1)))
+    win = np.lib.stride_tricks.sliding_window_view(xp, (3, 3), axis=(2, 3))  # n, c, h, w, 3, 3
+    return win.transpose(0, 2, 3, 1, 4, 5).reshape(n * h * w, c * 9)
+
+
+def _col2im(cols: np.ndarray, shape) -> np.ndarray:
+    n, c, h, w = shape
+    g = cols.reshape(n, h, w, c, 3, 3)
+    out = np.zeros((n, c, h + 2, w + 2))
+    for i in range(3):
+        for j in range(3):
+            out[:, :, i:i + h, j:j + w] += g[:, :, :, :, i, j].transpose(0, 3, 1, 2)
+    return out[:, :, 1:-1, 1:-1]
+
+
+def conv_init(spec: ConvSpec) -> list[np.ndarray]:
+    rng = np.random.default_rng(spec.seed)
+    params = []
+    for c_in, c_out in zip(spec.channels[:-1], spec.channels[1:]):
+        bound = 1.0 / np.sqrt(c_in * 9)
+        params.append(rng.uniform(-bound, bound, size=(c_out, c_in * 9)))
+        params.append(rng.uniform(-bound, bound, size=c_out))
+    dense = NetSpec(layers=spec.layers, seed=spec.seed + 1)
+    return params + init_params(dense)
+
+
+def conv_forward(spec: ConvSpec, params, x: np.ndarray, keep: bool = False):
+    n = len(x)
+    h = x.reshape(n, spec.channels[0], spec.height, spec.width)
+    cache = []
+    n_conv = len(spec.channels) - 1
+    for i in range(n_conv):
+        cols = _im2col(h)
+        z = cols @ params[2 * i].T + params[2 * i + 1]
+        a = np.maximum(z, 0.0)
+        if keep:
+            cache.append((cols, z, h.shape))
+        h = a.reshape(n, spec.height, spec.width, -1).transpose(0, 3, 1, 2)
+    flat = h.reshape(n, -1)
+    dense = NetSpec(layers=spec.layers, loss=spec.loss)
+    out = forward(dense, params[2 * n_conv:], flat, keep=keep)
+    if keep:
+        return out[0], (cache, out[1])
     return out
+
+
+def conv_gradients(spec: ConvSpec, params, x: np.ndarray, y: np.ndarray):
+    n = len(x)
+    n_conv = len(spec.channels) - 1
+    out, (cache, dense_cache) = conv_forward(spec, params, x, keep=True)
+    dense = NetSpec(layers=spec.layers, loss=spec.loss)
+    dparams = params[2 * n_conv:]
+    delta = _out_grad(dense, out, y)
+    grads_dense = [None] * len(dparams)
+    n_layers = len(dparams) // 2
+    for i in reversed(range(n_layers)):
+        grads_dense[2 * i] = dense_cache[i].T @ delta
+        grads_dense[2 * i + 1] = delta.sum(axis=0)
+        delta = delta @ dparams[2 * i].T
+        if i > 0:
+            delta = delta * (dense_cache[i] > 0)
+    # delta is now the gradient of the flattened conv output (after ReLU)
+    g = delta.reshape(n, spec.channels[-1], spec.height, spec.width)
+    grads_conv = [None] * (2 * n_conv)
+    for i in reversed(range(n_conv)):
+        cols, z, in_shape = cache[i]
+        dz = g.transpose(0, 2, 3, 1).reshape(-1, spec.channels[i + 1]) * (z > 0)
+        grads_conv[2 * i] = dz.T @ cols
+        grads_conv[2 * i + 1] = dz.sum(axis=0)
+        if i > 0:
+            g = _col2im(dz @ params[2 * i], in_shape)
+    return loss_value(dense, out, y), grads_conv + grads_dense
+
+
+def param_shapes(spec: NetSpec) -> list[tuple[int, ...]]:
+    shapes = []
+    if isinstance(spec, ConvSpec):
+        for c_in, c_out in zip(spec.channels[:-1], spec.channels[1:]):
+            shapes += [(c_out, c_in * 9), (c_out,)]
+    for fan_in, fan_out in zip(spec.layers[:-1], spec.layers[1:]):
+        shapes += [(fan_in, fan_out), (fan_out,)]
+    return shapes

@@ -149,7 +149,7 @@ def _loss_kernel(specs: dict, params: dict):
                 x = _stack(part["features"], spec.layers[0])
                 y = part["label"].to_numpy(np.float64)
                 with np.errstate(over="ignore", invalid="ignore"):
-                    loss = N.loss_value(spec, N.forward(spec, params[int(model)], x), y)
+                    loss = N.loss_value(spec, N.forward_chunked(spec, params[int(model)], x), y)
                 s, n = acc.get((int(model), set_name), (0.0, 0))
                 acc[(int(model), set_name)] = (s + loss * len(y), n + len(y))
         yield pd.DataFrame([{"model": k[0], "set_name": k[1], "loss_sum": v[0], "n": v[1]} for k, v in acc.items()],
@@ -208,7 +208,7 @@ def _predict_kernel(specs: dict, params: dict):
                 spec = specs[int(model)]
                 x = _stack(part["features"], spec.layers[0])
                 with np.errstate(over="ignore", invalid="ignore"):
-                    out = N.forward(spec, params[int(model)], x)
+                    out = N.forward_chunked(spec, params[int(model)], x)
                 outs.append(pd.DataFrame({"model": int(model), "row_id": part["row_id"].to_numpy(np.int64),
                                           "output": list(out)}))
             if outs:
