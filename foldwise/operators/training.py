@@ -85,13 +85,14 @@ def _single_shard_kernel(specs: dict, train_set: str, record: bool):
 
 
 def train(rows: DataFrame, specs: dict, train_set: str = "train", record: bool = True,
-          shard_rows: int = SHARD_ROWS) -> Trained:
+          shard_rows: int = SHARD_ROWS, sharded: bool = False) -> Trained:
     """Train one network per ``model`` key.
 
     ``rows``: ``model int, set_name string, row_id long, features
     array<double>, label double``; rows whose set is ``train_set`` are
     fitted, and with ``record`` the mean loss of every set is logged after
-    each epoch (``history``: ``model, epoch, set_name, loss``).
+    each epoch (``history``: ``model, epoch, set_name, loss``).  ``sharded``
+    forces the averaged-shard mode even when every model fits one shard.
     """
     spark = rows.sparkSession
     ship_package(spark)
@@ -101,7 +102,7 @@ def train(rows: DataFrame, specs: dict, train_set: str = "train", record: bool =
     missing = set(specs) - set(counts)
     if missing:
         raise ValueError(f"models without training rows: {sorted(missing)}")
-    if max(counts.values()) <= shard_rows:
+    if max(counts.values()) <= shard_rows and not sharded:
         out = rows.groupBy("model").applyInPandas(_single_shard_kernel(specs, train_set, record), _TRAIN_SCHEMA)
         out = out.persist()
         params = {}
