@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldwise.operators import networks as N
+from foldwise.functions.threads import single_threaded_blas
 from foldwise.session import ship_package
 
 SHARD_ROWS = 100_000
@@ -61,6 +62,7 @@ class Trained:
 
 def _single_shard_kernel(specs: dict, train_set: str, record: bool):
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+        single_threaded_blas()
         model = int(pdf["model"].iloc[0])
         spec = specs[model]
         sets = pdf["set_name"].to_numpy()
@@ -115,6 +117,7 @@ def train(rows: DataFrame, specs: dict, train_set: str = "train", record: bool =
 
 def _epoch_kernel(specs: dict, flat: dict, states: dict, epoch: int, train_set: str):
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+        single_threaded_blas()
         model = int(pdf["model"].iloc[0])
         spec = specs[model]
         pdf = pdf[pdf["set_name"] == train_set]
@@ -143,6 +146,7 @@ _EPOCH_SCHEMA = T.StructType([
 
 def _loss_kernel(specs: dict, params: dict):
     def kernel(batches):
+        single_threaded_blas()
         acc: dict = {}
         for pdf in batches:
             for (model, set_name), part in pdf.groupby(["model", "set_name"]):
@@ -203,6 +207,7 @@ def _train_sharded(rows: DataFrame, specs: dict, counts: dict, train_set: str, r
 
 def _predict_kernel(specs: dict, params: dict):
     def kernel(batches):
+        single_threaded_blas()
         for pdf in batches:
             outs = []
             for model, part in pdf.groupby("model"):
