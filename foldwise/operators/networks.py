@@ -237,7 +237,7 @@ def _im2col(x: np.ndarray) -> np.ndarray:
 def _col2im(cols: np.ndarray, shape) -> np.ndarray:
     n, c, h, w = shape
     g = cols.reshape(n, h, w, c, 3, 3)
-    out = np.zeros((n, c, h + 2, w + 2))
+    out = np.zeros((n, c, h + 2, w + 2), dtype=cols.dtype)
     for i in range(3):
         for j in range(3):
             out[:, :, i:i + h, j:j + w] += g[:, :, :, :, i, j].transpose(0, 3, 1, 2)
@@ -256,8 +256,11 @@ def conv_init(spec: ConvSpec) -> list[np.ndarray]:
 
 
 def conv_forward(spec: ConvSpec, params, x: np.ndarray, keep: bool = False):
+    """Forward pass in single precision (the convolutions dominate the cost);
+    outputs and gradients are returned in double."""
     n = len(x)
-    h = x.reshape(n, spec.channels[0], spec.height, spec.width)
+    params = [p.astype(np.float32) for p in params]
+    h = x.astype(np.float32).reshape(n, spec.channels[0], spec.height, spec.width)
     cache = []
     n_conv = len(spec.channels) - 1
     for i in range(n_conv):
@@ -271,8 +274,8 @@ def conv_forward(spec: ConvSpec, params, x: np.ndarray, keep: bool = False):
     dense = NetSpec(layers=spec.layers, loss=spec.loss)
     out = forward(dense, params[2 * n_conv:], flat, keep=keep)
     if keep:
-        return out[0], (cache, out[1])
-    return out
+        return out[0].astype(np.float64), (cache, out[1])
+    return out.astype(np.float64)
 
 
 def conv_gradients(spec: ConvSpec, params, x: np.ndarray, y: np.ndarray):
@@ -280,8 +283,9 @@ def conv_gradients(spec: ConvSpec, params, x: np.ndarray, y: np.ndarray):
     n_conv = len(spec.channels) - 1
     out, (cache, dense_cache) = conv_forward(spec, params, x, keep=True)
     dense = NetSpec(layers=spec.layers, loss=spec.loss)
+    params = [p.astype(np.float32) for p in params]
     dparams = params[2 * n_conv:]
-    delta = _out_grad(dense, out, y)
+    delta = _out_grad(dense, out, y).astype(np.float32)
     grads_dense = [None] * len(dparams)
     n_layers = len(dparams) // 2
     for i in reversed(range(n_layers)):
@@ -300,7 +304,7 @@ def conv_gradients(spec: ConvSpec, params, x: np.ndarray, y: np.ndarray):
         grads_conv[2 * i + 1] = dz.sum(axis=0)
         if i > 0:
             g = _col2im(dz @ params[2 * i], in_shape)
-    return loss_value(dense, out, y), grads_conv + grads_dense
+    return loss_value(dense, out, y), [g.astype(np.float64) for g in grads_conv + grads_dense]
 
 
 def param_shapes(spec: NetSpec) -> list[tuple[int, ...]]:

@@ -19,6 +19,7 @@ from foldwise.operators.ranking import kfold_by_hash
 from foldwise.operators.selection import best_epoch, best_flag
 from foldwise.operators.splits import holdout_split
 from foldwise.plans.datasets import airfoil_labelled, digits_labelled, spam_feature_columns, spam_labelled
+from foldwise.session import materialize
 from foldwise.sources.tables import read_table
 
 SEED = 42
@@ -26,7 +27,7 @@ SEED = 42
 
 def spam_folds(spark: SparkSession, folder: str, k: int = 3) -> tuple[DataFrame, int]:
     cols = spam_feature_columns(spark, folder)
-    return kfold_by_hash(spam_labelled(spark, folder, cols), "row_id", k, SEED), len(cols)
+    return materialize(kfold_by_hash(spam_labelled(spark, folder, cols), "row_id", k, SEED)), len(cols)
 
 
 def fold_models(scaled: DataFrame, train_name: str = "train", other_name: str = "test") -> DataFrame:
@@ -41,7 +42,7 @@ def fold_models(scaled: DataFrame, train_name: str = "train", other_name: str =
 def binary_predictions(scaled: DataFrame, specs: dict, record: bool = False) -> DataFrame:
     """Train one binary network per fold on its training rows; predict its
     test rows: ``fold_id, row_id, label, prediction`` (logit above 0)."""
-    rows = fold_models(scaled).persist()
+    rows = materialize(fold_models(scaled))
     trained = TR.train(rows.filter(F.col("set_name") == "train"), specs, record=record)
     test = rows.filter(F.col("set_name") == "test")
     out = TR.predict(test, trained).join(test.select("model", "row_id", "label"), ["model", "row_id"])
@@ -92,7 +93,7 @@ def mlp_with_optimizer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def regression_predictions(scaled: DataFrame, specs: dict) -> DataFrame:
-    rows = fold_models(scaled).persist()
+    rows = materialize(fold_models(scaled))
     trained = TR.train(rows.filter(F.col("set_name") == "train"), specs, record=False)
     test = rows.filter(F.col("set_name") == "test")
     out = TR.predict(test, trained).join(test.select("model", "row_id", "label"), ["model", "row_id"])
@@ -207,7 +208,7 @@ def tune_depth(spark: SparkSession, folder: str) -> DataFrame:
     after the last epoch, every depth and fold trained in one job."""
     grid = read_table(spark, folder, "param_settings").filter(F.col("family") == "depth").collect()
     folded, d = spam_folds(spark, folder, 2)
-    scaled = feat.standardize_by_fold(folded, d, 2).persist()
+    scaled = materialize(feat.standardize_by_fold(folded, d, 2))
     specs, keys = {}, {}
     for g in grid:
         for f in range(2):
@@ -235,7 +236,7 @@ def tune_optimizer(spark: SparkSession, folder: str) -> DataFrame:
     grid = read_table(spark, folder, "param_settings").filter(F.col("family") == "optimizer")
     settings = grid.collect()
     folded, d = spam_folds(spark, folder)
-    scaled = feat.standardize_by_fold(folded, d, 3).persist()
+    scaled = materialize(feat.standardize_by_fold(folded, d, 3))
     specs, keys = {}, {}
     base = fold_models(scaled, "train", "validation")
     pieces = []
@@ -263,7 +264,7 @@ def tune_optimizer(spark: SparkSession, folder: str) -> DataFrame:
 def multiclass_mlp_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Per-fold test accuracy of a ten-class softmax network (epochs chosen
     by 3 inner folds of each training fold) against the featureless baseline."""
-    digits = kfold_by_hash(digits_labelled(spark, folder, "train"), "row_id", 3, SEED).persist()
+    digits = materialize(kfold_by_hash(digits_labelled(spark, folder, "train"), "row_id", 3, SEED))
     fl = featureless_class_by_fold(digits)
     fl_acc = digits.join(F.broadcast(fl), "fold_id").groupBy("fold_id").agg(
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")

@@ -8,7 +8,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 
@@ -90,3 +90,15 @@ def job_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate (folds, scaled rows) feeds several branches:
+    later stages read the written blocks instead of re-running the ranking
+    windows and joins, and a lost executor re-reads them instead of
+    recomputing the whole plan.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
