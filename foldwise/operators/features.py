@@ -10,39 +10,38 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import functions as F
 
 from foldwise.operators.ranking import BUCKETS
 
 
-def _elem(j: int, features: str = "features") -> Column:
-    return F.col(features)[j]
-
-
 def _safe_scale(sd: Column) -> Column:
     """A zero or undefined deviation counts as 1."""
     return F.when(sd.isNull() | F.isnan(sd) | (sd == 0), F.lit(1.0)).otherwise(sd)
 
 
-def feature_stats(df: DataFrame, d: int, by: Sequence[str] = (), sample: bool = False,
+def feature_stats(df: DataFrame, d: int | None = None, by: Sequence[str] = (), sample: bool = False,
                   features: str = "features") -> DataFrame:
     """Per-position mean and deviation: ``by..., _mean array, _scale array``.
 
-    ``sample`` uses the n - 1 divisor; otherwise the population one.  A zero
-    or undefined deviation becomes 1.
+    One ``Summarizer`` aggregate per group (a single vector buffer, merged
+    map-side) gives count, mean and sample variance; ``sample`` keeps the
+    n - 1 divisor, otherwise the population divisor n is used.  A zero or
+    undefined deviation becomes 1.  ``d`` is accepted for symmetry with
+    other scalers; the width comes from the data.
     """
-    sd = F.stddev_samp if sample else F.stddev_pop
     keys = list(by) or ["_g"]
     if not by:
         df = df.withColumn("_g", F.lit(0))
-    aggs = [F.avg(_elem(j, features)).alias(f"_m{j}") for j in range(d)]
-    aggs += [sd(_elem(j, features)).alias(f"_s{j}") for j in range(d)]
-    wide = df.groupBy(*keys).agg(*aggs)
-    return wide.select(
-        *keys,
-        F.array(*[F.col(f"_m{j}") for j in range(d)]).alias("_mean"),
-        F.array(*[_safe_scale(F.col(f"_s{j}")) for j in range(d)]).alias("_scale"),
-    )
+    summary = Summarizer.metrics("mean", "variance", "count").summary(array_to_vector(features))
+    agg = df.groupBy(*keys).agg(summary.alias("_s"))
+    n = F.col("_s.count").cast("double")
+    factor = F.lit(1.0) if sample else F.when(n > 0, (n - 1) / n).otherwise(F.lit(0.0))
+    var = vector_to_array(F.col("_s.variance"))
+    scale = F.transform(var, lambda v: _safe_scale(F.sqrt(F.greatest(v * factor, F.lit(0.0)))))
+    return agg.select(*keys, vector_to_array(F.col("_s.mean")).alias("_mean"), scale.alias("_scale"))
 
 
 def apply_scaling(df: DataFrame, stats: DataFrame, by: Sequence[str] = (), features: str = "features") -> DataFrame:
