@@ -45,16 +45,20 @@ def feature_stats(df: DataFrame, d: int | None = None, by: Sequence[str] = (), s
 
 
 def apply_scaling(df: DataFrame, stats: DataFrame, by: Sequence[str] = (), features: str = "features") -> DataFrame:
-    """``(x - mean) / scale`` element-wise, with stats joined on ``by``."""
-    keys = list(by) or ["_g"]
-    if not by:
-        df = df.withColumn("_g", F.lit(0))
-    joined = df.join(F.broadcast(stats), keys)
+    """``(x - mean) / scale`` element-wise, with stats joined on ``by``
+    (one small row per group, broadcast).  Without groups the single row of
+    statistics is inlined as literal arrays."""
+    keys = list(by)
+    if keys:
+        joined = df.join(F.broadcast(stats), keys)
+    else:
+        row = stats.select("_mean", "_scale").first()
+        joined = df.withColumn("_mean", F.array(*[F.lit(float(v)) for v in row["_mean"]])).withColumn(
+            "_scale", F.array(*[F.lit(float(v)) for v in row["_scale"]]))
     scaled = F.zip_with(
         F.zip_with(F.col(features), F.col("_mean"), lambda x, m: x - m), F.col("_scale"), lambda x, s: x / s
     )
-    out = joined.withColumn(features, scaled).drop("_mean", "_scale")
-    return out.drop("_g") if not by else out
+    return joined.withColumn(features, scaled).drop("_mean", "_scale")
 
 
 def standardize_sample(df: DataFrame, d: int, features: str = "features") -> DataFrame:
@@ -93,11 +97,8 @@ def standardize_by_fold(df: DataFrame, d: int, k: int, fold_col: str = "fold_id"
 
 def standardize_column(df: DataFrame, column: str, out: str) -> DataFrame:
     """Population z-score of one column over the whole table (deviation 0 -> 1)."""
-    keyed = df.withColumn("_g", F.lit(0))
-    stats = keyed.groupBy("_g").agg(F.avg(column).alias("_m"), _safe_scale(F.stddev_pop(column)).alias("_s"))
-    return keyed.join(F.broadcast(stats), "_g").withColumn(
-        out, (F.col(column) - F.col("_m")) / F.col("_s")
-    ).drop("_g", "_m", "_s")
+    m, s = df.agg(F.avg(column), _safe_scale(F.stddev_pop(column))).first()
+    return df.withColumn(out, (F.col(column) - F.lit(m)) / F.lit(s))
 
 
 def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:

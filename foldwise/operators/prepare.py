@@ -90,12 +90,9 @@ def encode_binary_labels(df: DataFrame, label: str = "label", positive: float =
 
 def zero_base_labels(df: DataFrame, label: str = "label", out: str = "class_index") -> DataFrame:
     """Shift labels by one global minimum so the smallest class becomes 0.
-    The minimum is a one-row aggregate, broadcast back to every row."""
-    keyed = df.withColumn("_k", F.lit(0))
-    low = keyed.groupBy("_k").agg(F.min(label).alias("_min_label"))
-    return keyed.join(F.broadcast(low), "_k").withColumn(
-        out, (F.col(label) - F.col("_min_label")).cast("int")
-    ).drop("_k", "_min_label")
+    The minimum is one aggregate; its value is inlined into the shift."""
+    low = df.agg(F.min(label)).first()[0]
+    return df.withColumn(out, (F.col(label) - F.lit(low)).cast("int"))
 
 
 def add_intercept(df: DataFrame, features: str = "features") -> DataFrame:

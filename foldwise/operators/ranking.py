@@ -90,19 +90,19 @@ def rank_by_key(
     Buckets are equal-width id ranges between each group's smallest and
     largest id (found by a small aggregate joined back, not collected).
     """
-    keys = list(by) or ["_all"]
-    if not by:
-        df = df.withColumn("_all", F.lit(0))
-    bounds = df.groupBy(*keys).agg(
-        F.min(id_col).alias("_id_min"), F.max(id_col).alias("_id_max")
-    )
-    # One row per group: a bounded table, broadcast to every task.
-    staged = df.join(F.broadcast(bounds) if not by else bounds, on=keys, how="inner")
+    keys = list(by)
+    if keys:
+        bounds = df.groupBy(*keys).agg(F.min(id_col).alias("_id_min"), F.max(id_col).alias("_id_max"))
+        staged = df.join(bounds, on=keys, how="inner")
+    else:
+        # a single group: its two bounds are plain numbers
+        lo, hi = df.agg(F.min(id_col), F.max(id_col)).first()
+        staged = df.withColumn("_id_min", F.lit(lo).cast("long")).withColumn("_id_max", F.lit(hi).cast("long"))
     span = (F.col("_id_max").cast("double") - F.col("_id_min").cast("double")) + F.lit(1.0)
     pos = (F.col(id_col).cast("double") - F.col("_id_min").cast("double")) / span
     bucket = F.least(F.floor(pos * F.lit(float(BUCKETS))), F.lit(BUCKETS - 1)).cast("long")
     ranked = global_rank(staged, [id_col], bucket, keys, rank_col, count_col)
-    return ranked.drop("_id_min", "_id_max", "_all")
+    return ranked.drop("_id_min", "_id_max")
 
 
 def fold_of_rank(rank: Column, n: Column, k: int | Column) -> Column:
