@@ -147,17 +147,18 @@ def _validation_history(scaled: DataFrame, specs: dict) -> DataFrame:
 def tune_epoch_budget(spark: SparkSession, folder: str) -> DataFrame:
     """Epoch budget (10, 20 or 30) by validation loss averaged over all epochs
     up to the budget and all 3 folds; one run to the largest budget serves all."""
-    budgets = read_table(spark, folder, "param_settings").filter(F.col("family") == "epoch_budget").select(
-        "param_id", "max_epochs"
-    )
-    top = budgets.agg(F.max("max_epochs")).first()[0]
+    budgets = [(r["param_id"], r["max_epochs"]) for r in read_table(spark, folder, "param_settings")
+               .filter(F.col("family") == "epoch_budget").select("param_id", "max_epochs").collect()]
+    top = max(b for _, b in budgets)
     folded, d = spam_folds(spark, folder)
-    scaled = feat.standardize_by_fold(folded, d, 3)
+    scaled = materialize(feat.standardize_by_fold(folded, d, 3))
     hist = _validation_history(scaled, {f: mlp_spec(d, SEED + f, epochs=top) for f in range(3)})
-    val = hist.filter(F.col("set_name") == "validation")
-    scored = budgets.join(val, F.col("epoch") <= F.col("max_epochs")).groupBy("param_id", "max_epochs").agg(
-        F.avg("loss").alias("score")
-    )
+    grid = F.array(*[F.struct(F.lit(p).alias("param_id"), F.lit(b).alias("max_epochs")) for p, b in budgets])
+    # every validation loss counts toward each budget that includes its epoch
+    val = hist.filter(F.col("set_name") == "validation").withColumn(
+        "_b", F.explode(F.filter(grid, lambda b: b["max_epochs"] >= F.col("epoch"))))
+    scored = val.groupBy(F.col("_b.param_id").alias("param_id"), F.col("_b.max_epochs").alias("max_epochs")).agg(
+        F.avg("loss").alias("score"))
     return scored.withColumn("is_best", best_flag("score", [], ["max_epochs"]))
 
 
