@@ -57,3 +57,17 @@ def test_l2_logistic_gradient_vanishes(spark):
     p = 1 / (1 + np.exp(-(x @ w + b)))
     g = 0.5 * x.T @ (p - t) + w
     assert np.abs(g).max() < 1e-6 and abs(0.5 * (p - t).sum()) < 1e-6
+
+
+def test_distributed_newton_equals_in_task_newton(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(120, 3))
+    t = (x[:, 0] + 0.3 * rng.normal(size=120) > 0).astype(float)
+    rows = spark.createDataFrame([(i % 2, x[i].tolist(), float(t[i])) for i in range(120)],
+                                 "task int, features array<double>, label double").repartition(3)
+    local = {(r["task"], r["c"]): (r["coef"], r["intercept"]) for r in L.fit_l2_logistic(rows, [0.1, 10.0]).collect()}
+    monkeypatch.setattr(L, "SHARD_ROWS", 10)
+    dist = {(r["task"], r["c"]): (r["coef"], r["intercept"]) for r in L.fit_l2_logistic(rows, [0.1, 10.0]).collect()}
+    assert local.keys() == dist.keys()
+    for k in local:
+        assert np.allclose(local[k][0], dist[k][0], atol=1e-6) and abs(local[k][1] - dist[k][1]) < 1e-6
