@@ -7,6 +7,8 @@ constants state the same result in DuckDB SQL over the raw tables.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,10 +19,14 @@ from foldwise.plans.datasets import (
     AIRFOIL_ROWS_SQL, FIRE_ROWS_SQL, SPAM_ROWS_SQL, USABLE_SCANS_SQL, airfoil_labelled,
     fire_labelled, fold_sql, load_datasets, spam_feature_columns, spam_labelled, usable_scans,
 )
+from foldwise.session import job_dir
+from foldwise.sources.sinks import write_partitioned
 from foldwise.sources.tables import (
     AIRFOIL_FEATURES, AIRFOIL_LABEL, FIRE_FEATURES, FIRE_LABEL, read_table,
 )
 
+LOG = logging.getLogger(__name__)
+
 SHAPE_TABLES = ["digit_scans", "spam_features", "fire_events", "airfoil_tests", "loss_log",
                 "model_scores", "param_settings"]
 
@@ -311,7 +317,15 @@ def attach_labels_report(spark: SparkSession, folder: str) -> tuple[DataFrame, D
 
 
 def attach_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return attach_labels_report(spark, folder)[0]
+    """Documents paired with their labels; the counts of keys found on one
+    side only are written next to the job's output and logged."""
+    paired, unmatched = attach_labels_report(spark, folder)
+    target = job_dir(spark, "attach_labels")
+    write_partitioned(unmatched, f"{target}/unmatched")
+    counts = {r["side"]: r["n_unmatched"] for r in spark.read.parquet(f"{target}/unmatched").collect()}
+    LOG.info("keys without a partner: %d feature rows, %d labels", counts.get("features", 0),
+             counts.get("labels", 0))
+    return paired
 
 
 ATTACH_LABELS_SQL = """
