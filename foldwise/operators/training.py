@@ -87,7 +87,7 @@ def _single_shard_kernel(specs: dict, train_set: str, record: bool):
 
 
 def train(rows: DataFrame, specs: dict, train_set: str = "train", record: bool = True,
-          shard_rows: int = SHARD_ROWS, sharded: bool = False) -> Trained:
+          shard_rows: int = SHARD_ROWS, sharded: bool = False, data_of: dict | None = None) -> Trained:
     """Train one network per ``model`` key.
 
     ``rows``: ``model int, set_name string, row_id long, features
@@ -95,16 +95,31 @@ def train(rows: DataFrame, specs: dict, train_set: str = "train", record: bool =
     fitted, and with ``record`` the mean loss of every set is logged after
     each epoch (``history``: ``model, epoch, set_name, loss``).  ``sharded``
     forces the averaged-shard mode even when every model fits one shard.
+
+    With ``data_of`` (model -> data key) the ``model`` column of ``rows``
+    holds data keys instead, and every model trains on the rows of its key:
+    a search over settings then never copies its rows per setting in the
+    sharded mode (each shard task trains all models of its key), and copies
+    them at most once per model, within the shard bound, in the single-shard
+    mode.
     """
     spark = rows.sparkSession
     ship_package(spark)
     rows = rows.select("model", "set_name", "row_id", "features", F.col("label").cast("double"))
     counts = {r["model"]: r["n"] for r in rows.filter(F.col("set_name") == train_set)
               .groupBy("model").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if data_of is not None:
+        counts = {m: counts.get(k, 0) for m, k in data_of.items()}
+        counts = {m: n for m, n in counts.items() if n}
     missing = set(specs) - set(counts)
     if missing:
         raise ValueError(f"models without training rows: {sorted(missing)}")
-    if max(counts.values()) <= shard_rows and not sharded:
+    small = max(counts.values()) <= shard_rows and not sharded
+    if data_of is not None and small:
+        pairs = spark.createDataFrame([(int(m), int(k)) for m, k in data_of.items()], "_m int, model int")
+        rows = rows.join(F.broadcast(pairs), "model").drop("model").withColumnRenamed("_m", "model")
+        data_of = None
+    if small:
         out = rows.groupBy("model").applyInPandas(_single_shard_kernel(specs, train_set, record), _TRAIN_SCHEMA)
         out = out.persist()
         params = {}
@@ -112,28 +127,36 @@ def train(rows: DataFrame, specs: dict, train_set: str = "train", record: bool =
             params[r["model"]] = N.unflatten(specs[r["model"]], np.asarray(r["params"]))
         history = out.filter(F.col("set_name") != _PARAMS).select("model", "epoch", "set_name", "loss")
         return Trained(specs, params, history)
-    return _train_sharded(rows, specs, counts, train_set, record, shard_rows)
+    return _train_sharded(rows, specs, counts, train_set, record, shard_rows, data_of)
 
 
-def _epoch_kernel(specs: dict, flat: dict, states: dict, epoch: int, train_set: str):
+def _epoch_kernel(specs: dict, flat: dict, states: dict, epoch: int, train_set: str, members: dict):
+    """One epoch on one shard for every model trained on the shard's data key."""
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         single_threaded_blas()
-        model = int(pdf["model"].iloc[0])
-        spec = specs[model]
+        key = int(pdf["model"].iloc[0])
         pdf = pdf[pdf["set_name"] == train_set]
+        out = {"model": [], "n": [], "params": [], "state": []}
         if len(pdf) == 0:
-            return pd.DataFrame({"model": [], "n": [], "params": [], "state": []})
+            return pd.DataFrame(out)
         ids = pdf["row_id"].to_numpy(np.int64)
         order = np.argsort(ids, kind="stable")
-        x = _stack(pdf["features"], spec.layers[0])[order]
         y = pdf["label"].to_numpy(np.float64)[order]
-        params = N.unflatten(spec, flat[model].copy())
-        state = {k: ([a.copy() for a in v] if isinstance(v, list) else v) for k, v in states[model].items()}
-        N.run_epochs(spec, params, state, x, y, ids[order], epoch, 1)
-        packed = [N.flatten(state[k]) for k in ("m", "v") if k in state]
         n = len(y)
-        return pd.DataFrame({"model": [model], "n": [n], "params": [(N.flatten(params) * n).tolist()],
-                             "state": [(np.concatenate(packed) * n).tolist() if packed else []]})
+        x = None
+        for model in members.get(key, []):
+            spec = specs[model]
+            if x is None:
+                x = _stack(pdf["features"], spec.layers[0])[order]
+            params = N.unflatten(spec, flat[model].copy())
+            state = {k: ([a.copy() for a in v] if isinstance(v, list) else v) for k, v in states[model].items()}
+            N.run_epochs(spec, params, state, x, y, ids[order], epoch, 1)
+            packed = [N.flatten(state[k]) for k in ("m", "v") if k in state]
+            out["model"].append(model)
+            out["n"].append(n)
+            out["params"].append((N.flatten(params) * n).tolist())
+            out["state"].append((np.concatenate(packed) * n).tolist() if packed else [])
+        return pd.DataFrame(out)
 
     return kernel
 
@@ -144,19 +167,20 @@ _EPOCH_SCHEMA = T.StructType([
 ])
 
 
-def _loss_kernel(specs: dict, params: dict):
+def _loss_kernel(specs: dict, params: dict, members: dict):
     def kernel(batches):
         single_threaded_blas()
         acc: dict = {}
         for pdf in batches:
-            for (model, set_name), part in pdf.groupby(["model", "set_name"]):
-                spec = specs[int(model)]
-                x = _stack(part["features"], spec.layers[0])
+            for (key, set_name), part in pdf.groupby(["model", "set_name"]):
                 y = part["label"].to_numpy(np.float64)
-                with np.errstate(over="ignore", invalid="ignore"):
-                    loss = N.loss_value(spec, N.forward_chunked(spec, params[int(model)], x), y)
-                s, n = acc.get((int(model), set_name), (0.0, 0))
-                acc[(int(model), set_name)] = (s + loss * len(y), n + len(y))
+                for model in members.get(int(key), []):
+                    spec = specs[model]
+                    x = _stack(part["features"], spec.layers[0])
+                    with np.errstate(over="ignore", invalid="ignore"):
+                        loss = N.loss_value(spec, N.forward_chunked(spec, params[model], x), y)
+                    s, n = acc.get((model, set_name), (0.0, 0))
+                    acc[(model, set_name)] = (s + loss * len(y), n + len(y))
         yield pd.DataFrame([{"model": k[0], "set_name": k[1], "loss_sum": v[0], "n": v[1]} for k, v in acc.items()],
                            columns=["model", "set_name", "loss_sum", "n"])
 
@@ -167,9 +191,15 @@ _LOSS_SCHEMA = "model int, set_name string, loss_sum double, n long"
 
 
 def _train_sharded(rows: DataFrame, specs: dict, counts: dict, train_set: str, record: bool,
-                   shard_rows: int) -> Trained:
+                   shard_rows: int, data_of: dict | None = None) -> Trained:
     spark = rows.sparkSession
-    shards = {m: max(1, math.ceil(n / shard_rows)) for m, n in counts.items()}
+    data_of = data_of or {m: m for m in specs}
+    members: dict = {}
+    for m, k in data_of.items():
+        if m in specs:
+            members.setdefault(int(k), []).append(int(m))
+    key_rows = {int(k): max(counts[m] for m in ms) for k, ms in members.items()}
+    shards = {k: max(1, math.ceil(n / shard_rows)) for k, n in key_rows.items()}
     shard_map = spark.createDataFrame(list(shards.items()), "model int, n_shards int")
     staged = rows.join(F.broadcast(shard_map), "model").withColumn(
         "shard", F.pmod(F.xxhash64("row_id"), F.col("n_shards")).cast("int")
@@ -181,9 +211,10 @@ def _train_sharded(rows: DataFrame, specs: dict, counts: dict, train_set: str, r
     for epoch in range(1, max_epochs + 1):
         active = {m: s for m, s in specs.items() if s.epochs >= epoch}
         flat = {m: N.flatten(params[m]) for m in active}
-        part = staged.filter(F.col("model").isin(list(active)))
+        live = {k: [m for m in ms if m in active] for k, ms in members.items()}
+        part = staged.filter(F.col("model").isin([k for k, ms in live.items() if ms]))
         res = part.groupBy("model", "shard").applyInPandas(
-            _epoch_kernel(active, flat, states, epoch, train_set), _EPOCH_SCHEMA
+            _epoch_kernel(active, flat, states, epoch, train_set, live), _EPOCH_SCHEMA
         ).collect()
         totals: dict = {}
         for r in res:
@@ -192,13 +223,14 @@ def _train_sharded(rows: DataFrame, specs: dict, counts: dict, train_set: str, r
         for m, (p, s, n) in totals.items():
             params[m] = N.unflatten(specs[m], p / n)
             st = states[m]
-            st["t"] += math.ceil(counts[m] / (specs[m].batch_size or counts[m])) if specs[m].batch_size else 1
+            n_sh = shards[int(data_of[m])]
+            st["t"] += math.ceil(counts[m] / n_sh / specs[m].batch_size) if specs[m].batch_size else 1
             size = sum(a.size for a in params[m])
             for i, k in enumerate(k for k in ("m", "v") if k in st):
                 st[k] = N.unflatten(specs[m], (s / n)[i * size:(i + 1) * size])
         if record:
-            sums = staged.filter(F.col("model").isin(list(active))).mapInPandas(
-                _loss_kernel(active, {m: params[m] for m in active}), _LOSS_SCHEMA
+            sums = part.mapInPandas(
+                _loss_kernel(active, {m: params[m] for m in active}, live), _LOSS_SCHEMA
             ).groupBy("model", "set_name").agg((F.sum("loss_sum") / F.sum("n")).alias("loss")).collect()
             history += [(r["model"], epoch, r["set_name"], r["loss"]) for r in sums]
     staged.unpersist()

@@ -217,10 +217,8 @@ def tune_depth(spark: SparkSession, folder: str) -> DataFrame:
             keys[m] = (g["param_id"], g["hidden_layers"], f)
             specs[m] = fixed_width_spec(d, g["hidden_layers"], SEED + f, lr=g["lr"], batch_size=g["batch_size"],
                                         epochs=g["max_epochs"])
-    model_map = spark.createDataFrame([(m, k[2]) for m, k in keys.items()], "model int, fold int")
-    rows = fold_models(scaled, "train", "validation").withColumnRenamed("model", "fold").join(
-        F.broadcast(model_map), "fold").drop("fold")
-    hist = TR.train(rows, specs, record=True).history
+    rows = fold_models(scaled, "train", "validation")
+    hist = TR.train(rows, specs, record=True, data_of={m: k[2] for m, k in keys.items()}).history
     last = {m: s.epochs for m, s in specs.items()}
     key_df = spark.createDataFrame([(m, *keys[m], last[m]) for m in keys],
                                    "model int, param_id int, hidden_layers int, fold int, last int")
@@ -250,9 +248,7 @@ def tune_optimizer(spark: SparkSession, folder: str) -> DataFrame:
                                momentum=g["momentum"] or 0.0, beta1=g["beta1"] or 0.9, beta2=g["beta2"] or 0.999,
                                batch_size=None, epochs=50, seed=SEED + f)
             pieces.append((m, f))
-    model_map = spark.createDataFrame(pieces, "model int, fold int")
-    rows = base.withColumnRenamed("model", "fold").join(F.broadcast(model_map), "fold").drop("fold")
-    hist = TR.train(rows, specs, record=True).history
+    hist = TR.train(base, specs, record=True, data_of=dict(pieces)).history
     key_df = spark.createDataFrame([(m, p, f) for m, (p, f) in keys.items()], "model int, param_id int, fold int")
     final = hist.filter((F.col("set_name") == "validation") & (F.col("epoch") == 50)).join(
         F.broadcast(key_df), "model")

@@ -76,3 +76,23 @@ def test_averaged_shards_still_learn(spark):
     acc = pred.select(F.avg(((F.col("output")[0] > 0).cast("double") == F.col("label")).cast("double"))).first()[0]
     assert acc > 0.85
     assert trained.history.count() == 5
+
+
+def test_settings_share_rows_by_data_key(spark):
+    # made-up data for the test; two settings trained on the rows of one key
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(80, 3))
+    y = (x[:, 1] > 0).astype(float)
+    rows = spark.createDataFrame([(0, "train", i, x[i].tolist(), float(y[i])) for i in range(80)],
+                                 "model int, set_name string, row_id long, features array<double>, label double")
+    specs = {5: N.NetSpec(layers=(3, 4, 1), loss="bce", lr=0.1, batch_size=8, epochs=2, seed=1),
+             6: N.NetSpec(layers=(3, 4, 1), loss="bce", optimizer="adam", lr=0.01, batch_size=8, epochs=2, seed=2)}
+    small = TR.train(rows, specs, record=True, data_of={5: 0, 6: 0})
+    shard = TR.train(rows, specs, record=True, data_of={5: 0, 6: 0}, sharded=True, shard_rows=1000)
+    for m in specs:
+        params = N.init_params(specs[m])
+        state = N.init_state(specs[m], params)
+        N.run_epochs(specs[m], params, state, x, y, np.arange(80), 1, 2)
+        for a, b, c in zip(small.params[m], shard.params[m], params):
+            assert np.allclose(a, c, atol=1e-12) and np.allclose(b, c, atol=1e-12)
+    assert small.history.count() == shard.history.count() == 4
