@@ -84,3 +84,22 @@ def test_batch_mean_differs_from_row_mean(spark):
 def test_rounded_vote_is_half_to_even(spark):
     df = spark.createDataFrame([(0.5,), (2.5,), (1.5,)], "m double")
     assert [r[0] for r in df.select(F.bround("m", 0)).collect()] == [0.0, 2.0, 2.0]
+
+
+def test_medians_against_numpy(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(11)
+    a = np.round(rng.normal(size=501), 1)  # rounding makes many repeated values
+    b = np.where(rng.random(501) < 0.5, 0.0, rng.exponential(3.0, size=501))
+    rows = [(i, float(a[i]), None if i % 7 == 0 else float(b[i])) for i in range(501)]
+    df = spark.createDataFrame(rows, "id long, a double, b double")
+    exact = {r["column"]: r["median"] for r in feat.exact_medians(df, ["a", "b"]).collect()}
+    bb = np.array([b[i] for i in range(501) if i % 7])
+    assert exact["a"] == float(np.median(a)) and abs(exact["b"] - float(np.median(bb))) < 1e-12
+    approx = {r["column"]: r["median"] for r in feat.approx_medians(df, ["a", "b"]).collect()}
+    for col, vals in (("a", a), ("b", bb)):
+        srt = np.sort(vals)
+        n = len(srt)
+        ranks = np.flatnonzero(srt == approx[col]) + 1
+        assert ranks.size and np.min(np.abs(ranks - (n + 1) / 2)) <= max(1, 0.001 * n)

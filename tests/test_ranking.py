@@ -85,3 +85,10 @@ def test_batches_keep_the_short_last_batch(spark):
     e1 = {r["row_id"]: r["batch_id"] for r in out.filter("epoch = 1").collect()}
     e2 = {r["row_id"]: r["batch_id"] for r in out.filter("epoch = 2").collect()}
     assert e1 != e2
+
+
+def test_contiguous_folds_with_huge_id_gaps(spark):
+    ids = [1, 2, 3, 10 ** 12, 10 ** 12 + 1, 5 * 10 ** 17, 5 * 10 ** 17 + 3]
+    df = spark.createDataFrame([(i,) for i in ids], "row_id long")
+    got = {r["row_id"]: r["fold_id"] for r in kfold_by_key(df, "row_id", 3).collect()}
+    assert [got[i] for i in ids] == [0, 0, 0, 1, 1, 2, 2]
