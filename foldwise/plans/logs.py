@@ -210,6 +210,8 @@ def write_log_results(spark: SparkSession, folder: str, target: str) -> DataFram
 
 
 def write_results_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned training log written partitioned by data set (a rerun
+    replaces it) and read back."""
     return write_log_results(spark, folder, job_dir(spark, "loss_log_results"))
 
 

@@ -230,6 +230,8 @@ def fold_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold accuracy of classifiers and fold MSE of regressors from stored
+    scores, appended into one long results table."""
     return fold_results(spark, folder)
 
 
