@@ -58,3 +58,30 @@ def param_grid(spark: SparkSession, **families: dict[str, Sequence]) -> DataFram
         (i + 1, fam, *[c.get(n) for n in names]) for i, (fam, c) in enumerate(rows)
     ]
     return spark.createDataFrame(data, ["param_id", "family", *names])
+
+
+def grid_search(rows: DataFrame, estimator, grid: list, evaluator, fold_col: str = "fold_id",
+                parallelism: int = 4):
+    """Score every setting of ``grid`` on every fold of ``rows`` with any
+    Spark ML ``estimator``, average per setting, pick the best and refit on
+    all rows.
+
+    ``rows`` carries the estimator's input columns and an integer
+    ``fold_col`` numbered from 0 (for example from ``kfold_shuffled``), so the
+    folds are the repeatable ones of this package rather than random splits.
+    Returns ``(scores, best_model)`` where ``scores`` has ``param_id,
+    mean_metric, sd_metric, is_best`` (the first setting wins a tie).
+    """
+    from pyspark.ml.tuning import CrossValidator
+
+    k = int(rows.agg(F.max(fold_col)).first()[0]) + 1
+    cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator, numFolds=k,
+                        foldCol=fold_col, parallelism=parallelism)
+    model = cv.fit(rows)
+    larger = evaluator.isLargerBetter()
+    sds = list(getattr(model, "stdMetrics", None) or [None] * len(grid))
+    data = [(i + 1, float(m), None if s is None else float(s)) for i, (m, s) in enumerate(zip(model.avgMetrics, sds))]
+    spark = rows.sparkSession
+    scores = spark.createDataFrame(data, "param_id int, mean_metric double, sd_metric double")
+    scores = scores.withColumn("is_best", best_flag("mean_metric", [], ["param_id"], maximize=larger))
+    return scores, model.bestModel

@@ -92,3 +92,14 @@ def test_contiguous_folds_with_huge_id_gaps(spark):
     df = spark.createDataFrame([(i,) for i in ids], "row_id long")
     got = {r["row_id"]: r["fold_id"] for r in kfold_by_key(df, "row_id", 3).collect()}
     assert [got[i] for i in ids] == [0, 0, 0, 1, 1, 2, 2]
+
+
+def test_parameter_grid_product_within_and_union_across_families(spark):
+    from foldwise.operators.selection import param_grid
+
+    grid = param_grid(spark, sgd={"lr": [1e-4, 1e-3], "momentum": [0.1, 0.5]}, adam={"lr": [1e-3], "beta1": [0.9]})
+    rows = grid.orderBy("param_id").collect()
+    assert [r["param_id"] for r in rows] == [1, 2, 3, 4, 5]
+    assert [(r["family"], r["lr"], r["momentum"]) for r in rows[:4]] == [
+        ("sgd", 1e-4, 0.1), ("sgd", 1e-4, 0.5), ("sgd", 1e-3, 0.1), ("sgd", 1e-3, 0.5)]
+    assert rows[4]["family"] == "adam" and rows[4]["momentum"] is None and rows[4]["beta1"] == 0.9
