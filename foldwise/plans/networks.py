@@ -147,8 +147,10 @@ def _validation_history(scaled: DataFrame, specs: dict) -> DataFrame:
 def tune_epoch_budget(spark: SparkSession, folder: str) -> DataFrame:
     """Epoch budget (10, 20 or 30) by validation loss averaged over all epochs
     up to the budget and all 3 folds; one run to the largest budget serves all."""
-    budgets = [(r["param_id"], r["max_epochs"]) for r in read_table(spark, folder, "param_settings")
-               .filter(F.col("family") == "epoch_budget").select("param_id", "max_epochs").collect()]
+    settings = read_table(spark, folder, "param_settings").filter(F.col("family") == "epoch_budget").select(
+        "param_id", "max_epochs")
+    # a budget without an epoch count cannot be scored; it is reported with a null score
+    budgets = [(r["param_id"], r["max_epochs"]) for r in settings.collect() if r["max_epochs"]]
     top = max(b for _, b in budgets)
     folded, d = spam_folds(spark, folder)
     scaled = materialize(feat.standardize_by_fold(folded, d, 3))
@@ -157,9 +159,9 @@ def tune_epoch_budget(spark: SparkSession, folder: str) -> DataFrame:
     # every validation loss counts toward each budget that includes its epoch
     val = hist.filter(F.col("set_name") == "validation").withColumn(
         "_b", F.explode(F.filter(grid, lambda b: b["max_epochs"] >= F.col("epoch"))))
-    scored = val.groupBy(F.col("_b.param_id").alias("param_id"), F.col("_b.max_epochs").alias("max_epochs")).agg(
-        F.avg("loss").alias("score"))
-    return scored.withColumn("is_best", best_flag("score", [], ["max_epochs"]))
+    scored = val.groupBy(F.col("_b.param_id").alias("param_id")).agg(F.avg("loss").alias("score"))
+    out = settings.join(scored, "param_id", "left")
+    return out.withColumn("is_best", best_flag("score", [], ["max_epochs", "param_id"]))
 
 
 def tune_epochs_kfold(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,7 +209,9 @@ def tune_epochs_holdout(spark: SparkSession, folder: str) -> DataFrame:
 def tune_depth(spark: SparkSession, folder: str) -> DataFrame:
     """Hidden-layer count of the width-10 network by 2-fold validation loss
     after the last epoch, every depth and fold trained in one job."""
-    grid = read_table(spark, folder, "param_settings").filter(F.col("family") == "depth").collect()
+    settings = read_table(spark, folder, "param_settings").filter(F.col("family") == "depth")
+    needed = ("hidden_layers", "max_epochs", "batch_size", "lr")
+    grid = [g for g in settings.collect() if all(g[c] is not None for c in needed)]
     folded, d = spam_folds(spark, folder, 2)
     scaled = materialize(feat.standardize_by_fold(folded, d, 2))
     specs, keys = {}, {}
@@ -225,15 +229,16 @@ def tune_depth(spark: SparkSession, folder: str) -> DataFrame:
     final = hist.join(F.broadcast(key_df), "model").filter(
         (F.col("set_name") == "validation") & (F.col("epoch") == F.col("last"))
     )
-    scores = final.groupBy("param_id", "hidden_layers").agg(F.avg("loss").alias("mean_validation_loss"))
-    return scores.withColumn("is_best", best_flag("mean_validation_loss", [], ["hidden_layers"]))
+    scores = final.groupBy("param_id").agg(F.avg("loss").alias("mean_validation_loss"))
+    out = settings.select("param_id", "hidden_layers").join(scores, "param_id", "left")
+    return out.withColumn("is_best", best_flag("mean_validation_loss", [], ["hidden_layers", "param_id"]))
 
 
 def tune_optimizer(spark: SparkSession, folder: str) -> DataFrame:
     """Fifteen momentum-SGD and Adam settings scored on their own by 3-fold
     final validation loss of a full-batch d-100-100-1 network (50 steps)."""
     grid = read_table(spark, folder, "param_settings").filter(F.col("family") == "optimizer")
-    settings = grid.collect()
+    settings = [g for g in grid.collect() if g["lr"] is not None and g["opt_name"] in ("sgd", "adam")]
     folded, d = spam_folds(spark, folder)
     scaled = materialize(feat.standardize_by_fold(folded, d, 3))
     specs, keys = {}, {}
@@ -253,8 +258,8 @@ def tune_optimizer(spark: SparkSession, folder: str) -> DataFrame:
     final = hist.filter((F.col("set_name") == "validation") & (F.col("epoch") == 50)).join(
         F.broadcast(key_df), "model")
     scores = final.groupBy("param_id").agg(F.avg("loss").alias("mean_validation_loss"))
-    out = grid.join(scores, "param_id").select("param_id", "opt_name", "lr", "momentum", "beta1", "beta2",
-                                               "mean_validation_loss")
+    out = grid.join(scores, "param_id", "left").select("param_id", "opt_name", "lr", "momentum", "beta1", "beta2",
+                                                       "mean_validation_loss")
     return out.withColumn("is_best", best_flag("mean_validation_loss", [], ["param_id"]))
 
 
