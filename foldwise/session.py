@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
+_SHIP_LOCK = threading.Lock()
 
 
 def local_session(cores: int = 8, partitions: int = 8, app: str = "foldwise") -> SparkSession:
@@ -29,6 +31,7 @@ def local_session(cores: int = 8, partitions: int = 8, app: str = "foldwise") ->
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
         .config("spark.python.worker.reuse", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.executorEnv.OPENBLAS_NUM_THREADS", "1")
         .config("spark.executorEnv.OMP_NUM_THREADS", "1")
         .getOrCreate()
@@ -44,6 +47,11 @@ def ship_package(spark: SparkSession) -> None:
     reference, so workers must import this package even when the driver was
     started from another directory.  The zip is built once per session.
     """
+    with _SHIP_LOCK:
+        _ship_once(spark)
+
+
+def _ship_once(spark: SparkSession) -> None:
     conf = spark.sparkContext.getConf()
     key = "spark.foldwise.shipped"
     if spark.conf.get(key, "false") == "true" or conf.get(key, "false") == "true":
