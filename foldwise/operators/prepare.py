@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from foldwise.functions.exprs import double_array
 
@@ -141,9 +140,3 @@ def first_rows(df: DataFrame, order: str, n: int, offset: int = 0, position: str
     taken = (taken.offset(offset) if offset else taken).limit(n)
     return taken.withColumn(position, (F.row_number().over(Window.orderBy(order)) - 1).cast("int"))
 
-
-LONG_SCHEMA = T.StructType([
-    T.StructField("observation", T.LongType()), T.StructField("label", T.DoubleType()),
-    T.StructField("row", T.IntegerType()), T.StructField("col", T.IntegerType()),
-    T.StructField("intensity", T.DoubleType()),
-])

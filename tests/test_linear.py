@@ -1,5 +1,4 @@
 import numpy as np
-from pyspark.sql import functions as F
 
 from foldwise.operators import linear as L
 
