@@ -25,6 +25,9 @@ from foldwise.functions.hashing import HASH_BITS, fold_hash
 
 BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
+# id-range buckets: coarse ranges of a group, each cut again into fine ranges
+COARSE_BUCKETS = 1 << 12
+FINE_BUCKETS = 1 << 12
 
 
 def _with_offsets(df: DataFrame, by: Sequence[str], bucket: str) -> DataFrame:
@@ -78,6 +81,13 @@ def rank_by_hash(
     return ranked.drop(hash_col) if hash_col.startswith("_") else ranked
 
 
+def _range_bucket(value: Column, lo: Column, hi: Column, n: int) -> Column:
+    """Equal-width bucket of ``value`` in ``[lo, hi]``: monotone in ``value``."""
+    span = (hi.cast("double") - lo.cast("double")) + F.lit(1.0)
+    pos = (value.cast("double") - lo.cast("double")) / span
+    return F.least(F.floor(pos * F.lit(float(n))), F.lit(n - 1)).cast("long")
+
+
 def rank_by_key(
     df: DataFrame,
     id_col: str,
@@ -87,10 +97,15 @@ def rank_by_key(
 ) -> DataFrame:
     """Rank rows by ``id_col`` ascending, from 0, within ``by``.
 
-    Buckets are equal-width id ranges between each group's smallest and
-    largest id (found by a small aggregate joined back, not collected).
+    Buckets come from two levels of equal-width id ranges: the group's
+    [min, max] is cut into coarse ranges, and each coarse range is cut again
+    between its own smallest and largest id.  Both levels are monotone in the
+    id, and the second one spreads clustered or widely gapped ids (which a
+    single equal-width cut would pile into a few buckets) over many window
+    partitions.
     """
     keys = list(by)
+    ident = F.col(id_col)
     if keys:
         bounds = df.groupBy(*keys).agg(F.min(id_col).alias("_id_min"), F.max(id_col).alias("_id_max"))
         staged = df.join(bounds, on=keys, how="inner")
@@ -98,11 +113,13 @@ def rank_by_key(
         # a single group: its two bounds are plain numbers
         lo, hi = df.agg(F.min(id_col), F.max(id_col)).first()
         staged = df.withColumn("_id_min", F.lit(lo).cast("long")).withColumn("_id_max", F.lit(hi).cast("long"))
-    span = (F.col("_id_max").cast("double") - F.col("_id_min").cast("double")) + F.lit(1.0)
-    pos = (F.col(id_col).cast("double") - F.col("_id_min").cast("double")) / span
-    bucket = F.least(F.floor(pos * F.lit(float(BUCKETS))), F.lit(BUCKETS - 1)).cast("long")
+    staged = staged.withColumn("_coarse", _range_bucket(ident, F.col("_id_min"), F.col("_id_max"), COARSE_BUCKETS))
+    inner = staged.groupBy(*keys, "_coarse").agg(F.min(id_col).alias("_c_min"), F.max(id_col).alias("_c_max"))
+    staged = staged.join(inner, on=keys + ["_coarse"], how="inner")
+    bucket = F.col("_coarse") * F.lit(FINE_BUCKETS) + _range_bucket(
+        ident, F.col("_c_min"), F.col("_c_max"), FINE_BUCKETS)
     ranked = global_rank(staged, [id_col], bucket, keys, rank_col, count_col)
-    return ranked.drop("_id_min", "_id_max")
+    return ranked.drop("_id_min", "_id_max", "_coarse", "_c_min", "_c_max")
 
 
 def fold_of_rank(rank: Column, n: Column, k: int | Column) -> Column:

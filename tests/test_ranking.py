@@ -103,3 +103,13 @@ def test_parameter_grid_product_within_and_union_across_families(spark):
     assert [(r["family"], r["lr"], r["momentum"]) for r in rows[:4]] == [
         ("sgd", 1e-4, 0.1), ("sgd", 1e-4, 0.5), ("sgd", 1e-3, 0.1), ("sgd", 1e-3, 0.5)]
     assert rows[4]["family"] == "adam" and rows[4]["momentum"] is None and rows[4]["beta1"] == 0.9
+
+
+def test_clustered_ids_are_spread_over_many_buckets(spark):
+    from foldwise.operators.ranking import rank_by_key
+
+    # two tight clusters of ids very far apart
+    ids = list(range(1, 301)) + list(range(10 ** 17, 10 ** 17 + 300))
+    df = spark.createDataFrame([(i,) for i in ids], "row_id long")
+    ranked = {r["row_id"]: r["rank"] for r in rank_by_key(df, "row_id").collect()}
+    assert [ranked[i] for i in ids] == list(range(600))
