@@ -3,6 +3,8 @@
 Spark already runs one task per core; a multi-threaded BLAS in every task
 would oversubscribe the cores many times over.  ``single_threaded_blas`` is
 called at the start of each NumPy kernel and is cheap after the first call.
+A job with fewer tasks than cores (one model to train) may give each task a
+larger budget with ``blas_threads``.
 """
 
 from __future__ import annotations
@@ -11,14 +13,15 @@ import ctypes
 import glob
 import os
 
-_done = False
+_setter = None
+_current = None
 
 
-def single_threaded_blas() -> None:
-    global _done
-    if _done:
-        return
-    _done = True
+def _find_setter():
+    global _setter
+    if _setter is not None:
+        return _setter
+    _setter = False
     try:
         import numpy as np
 
@@ -28,7 +31,24 @@ def single_threaded_blas() -> None:
             for name in ("scipy_openblas_set_num_threads64_", "openblas_set_num_threads64_",
                          "openblas_set_num_threads"):
                 if hasattr(lib, name):
-                    getattr(lib, name)(1)
-                    return
+                    _setter = getattr(lib, name)
+                    return _setter
     except OSError:
+        pass
+    return _setter
+
+
+def blas_threads(n: int) -> None:
+    """Use ``n`` BLAS threads in this worker (cheap when unchanged)."""
+    global _current
+    n = max(1, int(n))
+    if n == _current:
         return
+    setter = _find_setter()
+    if setter:
+        setter(n)
+    _current = n
+
+
+def single_threaded_blas() -> None:
+    blas_threads(1)

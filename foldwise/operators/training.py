@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldwise.operators import networks as N
-from foldwise.functions.threads import single_threaded_blas
+from foldwise.functions.threads import blas_threads, single_threaded_blas
 from foldwise.session import ship_package
 
 SHARD_ROWS = 100_000
@@ -60,9 +60,9 @@ class Trained:
         self.specs, self.params, self.history = specs, params, history
 
 
-def _single_shard_kernel(specs: dict, train_set: str, record: bool):
+def _single_shard_kernel(specs: dict, train_set: str, record: bool, threads: int = 1):
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        single_threaded_blas()
+        blas_threads(threads)
         model = int(pdf["model"].iloc[0])
         spec = specs[model]
         sets = pdf["set_name"].to_numpy()
@@ -120,7 +120,10 @@ def train(rows: DataFrame, specs: dict, train_set: str = "train", record: bool =
         rows = rows.join(F.broadcast(pairs), "model").drop("model").withColumnRenamed("_m", "model")
         data_of = None
     if small:
-        out = rows.groupBy("model").applyInPandas(_single_shard_kernel(specs, train_set, record), _TRAIN_SCHEMA)
+        # fewer models than cores: let each model's task use the idle cores for BLAS
+        threads = max(1, spark.sparkContext.defaultParallelism // max(1, len(specs)))
+        out = rows.groupBy("model").applyInPandas(_single_shard_kernel(specs, train_set, record, threads),
+                                                  _TRAIN_SCHEMA)
         out = out.persist()
         params = {}
         for r in out.filter(F.col("set_name") == _PARAMS).select("model", "params").collect():
