@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldwise.operators import networks as N
+from foldwise.operators.partials import sum_by_key
 from foldwise.functions.threads import blas_threads, single_threaded_blas
 from foldwise.session import ship_package
 
@@ -218,11 +219,9 @@ def _train_sharded(rows: DataFrame, specs: dict, counts: dict, train_set: str, r
         part = staged.filter(F.col("model").isin([k for k, ms in live.items() if ms]))
         res = part.groupBy("model", "shard").applyInPandas(
             _epoch_kernel(active, flat, states, epoch, train_set, live), _EPOCH_SCHEMA
-        ).collect()
-        totals: dict = {}
-        for r in res:
-            p, s, n = totals.get(r["model"], (0.0, 0.0, 0))
-            totals[r["model"]] = (p + np.asarray(r["params"]), s + np.asarray(r["state"]), n + r["n"])
+        )
+        # weights x rows summed per model on the executors, then averaged here
+        totals = {k[0]: v for k, v in sum_by_key(res, ["model"], ["params", "state", "n"]).items()}
         for m, (p, s, n) in totals.items():
             params[m] = N.unflatten(specs[m], p / n)
             st = states[m]
