@@ -2,9 +2,9 @@
 
 * ``read_matrix``: headerless numeric text, every column double.  A line
   that ends with a separator yields one more, empty (null) column.  Row ids
-  are line numbers from 0, assigned once (``zipWithIndex`` numbers lines in
-  file order without moving them) and then written with the rows, so every
-  later read sees the same ids.  Gzip files read the same way; being
+  are line numbers from 0, assigned once from the read order (partition
+  offsets plus positions, all in the JVM) and then written with the rows, so
+  every later read sees the same ids.  Gzip files read the same way; being
   unsplittable they arrive as one partition per file and are repartitioned
   after numbering.
 * ``read_headed``: text with a header line and inferred column types.
@@ -12,7 +12,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -23,6 +24,27 @@ def _first_line(spark: SparkSession, path: str) -> str:
     return row[0]
 
 
+def number_lines(df: DataFrame, col: str = "row_id") -> DataFrame:
+    """Consecutive numbers from 0 in the order rows were read.
+
+    ``monotonically_increasing_id`` puts the partition index in the high bits
+    and the position inside the partition in the low 33 bits; per-partition
+    row counts (one small row per partition) give each partition's offset.
+    Everything stays in the JVM.  The input's partitions must be file splits
+    read in order, as they are straight after a read.
+    """
+    tagged = df.withColumn("_mid", F.monotonically_increasing_id())
+    tagged = tagged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
+        "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1))).alias("_off"))
+    # one row per input partition: a bounded table, broadcast to every task
+    numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
+        col, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos")).cast("long"))
+    return numbered.drop("_mid", "_part", "_pos", "_off")
+
+
 def read_matrix(spark: SparkSession, path: str, sep: str = " ", n_columns: int | None = None,
                 numbered_dir: str | None = None, partitions: int | None = None) -> DataFrame:
     """Read headerless numeric text as ``row_id, _c0, _c1, ...`` (all double).
@@ -33,9 +55,7 @@ def read_matrix(spark: SparkSession, path: str, sep: str = " ", n_columns: int |
     width = n_columns or len(_first_line(spark, path).split(sep))
     schema = T.StructType([T.StructField(f"_c{i}", T.DoubleType()) for i in range(width)])
     raw = spark.read.schema(schema).option("sep", sep).option("mode", "PERMISSIVE").csv(path)
-    numbered = raw.rdd.zipWithIndex().map(lambda pair: (pair[1], *pair[0]))
-    out_schema = T.StructType([T.StructField("row_id", T.LongType())] + schema.fields)
-    df = spark.createDataFrame(numbered, out_schema)
+    df = number_lines(raw).select("row_id", *schema.names)
     if partitions:
         df = df.repartition(partitions, "row_id")
     if numbered_dir:

@@ -36,3 +36,18 @@ def test_header_with_a_dot_resolves_as_one_column(spark, scratch):
     df = read_headed(spark, path, "\t")
     assert df.columns == ["a", "Scaled.level"]
     assert [r[0] for r in df.select("`Scaled.level`").collect()] == [2.5, None]
+
+
+def test_line_numbers_follow_file_order_across_splits(spark, scratch):
+    path = os.path.join(scratch, "many.txt")
+    with open(path, "w") as fh:
+        fh.write("".join(f"{i} {i * 2} \n" for i in range(500)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        df = read_matrix(spark, path)
+        assert df.rdd.getNumPartitions() > 1
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted((r["row_id"], r["_c0"]) for r in rows) == [(i, float(i)) for i in range(500)]
