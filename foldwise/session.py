@@ -76,21 +76,23 @@ def shared_dir(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
     Only a local-mode session without a setting gets a fresh folder of its own;
-    a cluster session must name one.
+    a cluster session must name one.  The context's checkpoint folder is set
+    once, from this value, when it has none.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
-    if not configured:
-        configured = sc._jsc.sc().getCheckpointDir()
-        configured = configured.get() if configured.isDefined() else None
+    current = sc._jsc.sc().getCheckpointDir()
+    if not configured and current.isDefined():
+        return current.get()
     if not configured:
         if not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="foldwise-shared-")
         spark.conf.set("spark.checkpoint.dir", configured)
-    sc.setCheckpointDir(configured)
+    if not current.isDefined():
+        sc.setCheckpointDir(configured)
     return configured
 
 
