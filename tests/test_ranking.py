@@ -113,3 +113,15 @@ def test_clustered_ids_are_spread_over_many_buckets(spark):
     df = spark.createDataFrame([(i,) for i in ids], "row_id long")
     ranked = {r["row_id"]: r["rank"] for r in rank_by_key(df, "row_id").collect()}
     assert [ranked[i] for i in ids] == list(range(600))
+
+
+def test_large_inputs_are_checkpointed_before_ranking(spark, monkeypatch):
+    from foldwise import session
+    from foldwise.operators import ranking
+
+    df = spark.range(50).withColumnRenamed("id", "row_id")
+    seen = []
+    monkeypatch.setattr(ranking, "materialize_if_large",
+                        lambda d: seen.append(session.estimated_bytes(d)) or session.materialize_if_large(d, 1))
+    got = sorted(r["fold_id"] for r in kfold_by_hash(df, "row_id", 5).collect())
+    assert seen and got == sorted([f for f in range(5) for _ in range(10)])
