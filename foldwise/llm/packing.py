@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.pieces import WordPieces, library_encoder, read_model
+from foldwise.llm.pieces import read_model, word_ids
 from foldwise.session import materialize, ship_package
 
 WINDOW_TOKENS = 4096
@@ -142,7 +142,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        packer, encode, kind = Packer(sequence_base(0, task), size, keep_ids), WordPieces(library_encoder(model)), None
+        packer, encode, kind = Packer(sequence_base(0, task), size, keep_ids), word_ids(model), None
         for batch in batches:
             kind = batch.column(0).type
             for name, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):

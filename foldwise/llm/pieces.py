@@ -68,12 +68,14 @@ class Memory(dict):
     def fill(self, ids: list[bytes | None], pieces: list[str]) -> bool:
         """Look up again what was new; False if a piece has no ids of its own."""
         at = -1
-        while None in ids:
-            at = ids.index(None, at + 1)
-            ids[at] = self[pieces[at]]
-            if ids[at] is None:
-                return False
-        return True
+        try:
+            while True:
+                at = ids.index(None, at + 1)
+                ids[at] = self[pieces[at]]
+                if ids[at] is None:
+                    return False
+        except ValueError:  # none is left
+            return True
 
 
 class WordPieces:
@@ -133,3 +135,15 @@ class SpacedPieces:
                     yield b"".join(ids)
                 else:
                     yield self.encode([text])[0]
+
+
+@lru_cache(maxsize=4)
+def word_ids(model: str) -> WordPieces:
+    """A worker's memory of words for a tokenizer.json text that drops white space."""
+    return WordPieces(library_encoder(model))
+
+
+@lru_cache(maxsize=4)
+def spaced_ids(model: str) -> SpacedPieces:
+    """A worker's memory of words for a byte-level tokenizer.json text."""
+    return SpacedPieces(library_encoder(model))

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm import boilerplate, bpe, credentials, exact_search, packing, quality, sharding, token_counts
+from foldwise.llm import (
+    boilerplate, bpe, credentials, exact_search, language_model, packing, quality, sharding, similarity, token_counts,
+)
 from foldwise.session import job_dir
 
 TOKEN_LIMIT = 1024
@@ -34,6 +36,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
                         listed(F.col("secrets")).alias("spans"))
 
 
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document; a tenth of them is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return language_model.score_documents(_table(spark, folder, "documents"), held_out)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics, fixed limits and robust-outlier verdict of every document."""
     report = quality.quality_report(_table(spark, folder, "documents"))
@@ -77,3 +85,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding."""
     vectors = _table(spark, folder, "embeddings")
     return exact_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by 85 percent or more common four-word shingles."""
+    return similarity.similar_documents(_table(spark, folder, "documents"), words=4, percent=85)

@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm.pieces import SpacedPieces, library_encoder, read_model
+from foldwise.llm.pieces import read_model, spaced_ids
 from foldwise.session import materialize, ship_package
 
 STORED = "tokenizer string, digest binary, n_tokens long"
@@ -70,7 +70,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, key: str = "doc_id
 
     @F.pandas_udf("long")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = SpacedPieces(library_encoder(model))
+        pieces = spaced_ids(model)
         for batch in batches:
             yield pd.Series([len(ids) // 4 for ids in pieces(batch)], dtype="int64")
 
