@@ -15,7 +15,7 @@ from functools import lru_cache
 
 # Distinct pieces that a worker remembers before it starts anew, and characters of
 # text that are cut at once.
-REMEMBERED, CHUNK = 400_000, 1 << 20
+REMEMBERED, CHUNK = 1_000_000, 1 << 20
 
 Encode = Callable[[list[str]], list[bytes]]
 
