@@ -22,7 +22,7 @@ than an n-gram has all its words as its only one.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -36,9 +36,6 @@ from foldwise.session import materialize, ship_package
 ORDER = 0xD6E8FEB86659FD93
 # Hash functions tried before a document is indexed by its single n-grams.
 TRIES = 6
-# Bits of the filter that tells which classes have a candidate.
-FILTER_BITS = 1 << 26
-BITMAP = 1 << 15
 # Classes of a candidate group that one task compares with as many others.
 BLOCK = 4096
 
@@ -178,6 +175,23 @@ def shared_keys(keys: np.ndarray, classes: np.ndarray):
     return keys[first], classes[first], pairs
 
 
+def stars(pairs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """(smallest node, other node) for each group that ``pairs`` connect.
+
+    Groups settled where they are found leave short paths to follow between tasks."""
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while parent.setdefault(node, node) != node:
+            parent[node] = node = parent[parent[node]]
+        return node
+
+    for a, b in pairs:
+        low, high = sorted((root(a), root(b)))
+        parent[high] = low
+    return [(root(node), node) for node in list(parent) if root(node) != node]
+
+
 def similar_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Enough pairs of similar sets to connect all that are linked, by exact counts.
 
@@ -266,37 +280,25 @@ def _candidates(texts: DataFrame, words: int, percent: int) -> DataFrame:
     def match(table: pa.Table) -> pa.Table:
         read = lambda name, kind: np.frombuffer(b"".join(x for x in table.column(name).to_pylist() if x), dtype=kind)
         _, _, pairs = shared_keys(read("keys", np.uint64), read("owners", np.int64))
-        pairs = np.concatenate([pairs.reshape(-1, 2), read("pairs", np.int64).reshape(-1, 2)])
+        pairs = np.concatenate([pairs.reshape(-1, 2), read("pairs", np.int64).reshape(-1, 2)]).tolist()
+        pairs = np.array(stars(pairs), dtype=np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     indexed = texts.mapInArrow(index, "bucket int, keys binary, owners binary, pairs binary")
     return indexed.groupBy("bucket").applyInArrow(match, "a long, b long").distinct()
 
 
-def _class_filter(groups: DataFrame) -> np.ndarray:
-    """A bit for each class of ``groups`` modulo ``FILTER_BITS``: 8 MB for any number of classes."""
-    place = F.pmod(F.col("node"), F.lit(FILTER_BITS))
-    maps = groups.groupBy((place / BITMAP).cast("int").alias("map")).agg(
-        F.bitmap_construct_agg((place % BITMAP).cast("int")).alias("bits")).collect()
-    bits = np.zeros((FILTER_BITS // BITMAP, BITMAP // 8), dtype=np.uint8)
-    for row in maps:
-        bits[row["map"]] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return bits.reshape(-1)
-
-
 def _links(texts: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of similar classes that connect all linked classes of each candidate group."""
+    """Pairs (a, b) of similar classes that connect all linked classes of each candidate group.
+
+    ``texts`` holds a text of every class that is in a group."""
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = _class_filter(groups)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingles(batch.column(0), words))
-            classes, first = np.unique(class_ids(sets), return_index=True) if sets else (np.array([], np.int64), [])
-            place = classes % FILTER_BITS
-            chosen = np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
-            yield pa.RecordBatch.from_arrays([pa.array(classes[chosen], type=pa.int64()), pa.array(
-                [sets[first[i]].tobytes() for i in chosen], type=pa.binary())], names=["node", "grams"])
+            yield pa.RecordBatch.from_arrays([pa.array(class_ids(sets), type=pa.int64()), pa.array(
+                [s.tobytes() for s in sets], type=pa.binary())], names=["node", "grams"])
 
     sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     sets = texts.mapInArrow(read, "node long, grams binary").dropDuplicates(["node"])
@@ -313,7 +315,8 @@ def _links(texts: DataFrame, groups: DataFrame, words: int, percent: int) -> Dat
         sets = [np.frombuffer(x, dtype=np.uint64) for x in table.column("grams").to_pylist()]
         nodes = table.column("node").to_numpy()
         found = np.array(similar_pairs(sets, table.column("own").to_numpy(), percent), dtype=np.int64).reshape(-1, 2)
-        return pa.table({"a": nodes[found[:, 0]], "b": nodes[found[:, 1]]})
+        found = np.array(stars(nodes[found].tolist()), dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
     return paired.groupBy("large", "task", "low", "high").applyInArrow(compare, "a long, b long")
 
@@ -323,21 +326,23 @@ def similar_documents(docs: DataFrame, words: int, percent: int, key: str = "doc
     """One row per document: key, ``n_shingles`` and ``component_id``, the smallest key
     reachable over pairs of similarity ``percent`` / 100 or more."""
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col(f"`{text}`").alias("text"))
+    # Rows are told apart by key and text, as a key may be null or repeat.
+    rows = docs.select(F.col(f"`{text}`").alias("text"), F.col(f"`{key}`").alias("key"),
+                       F.xxhash64(f"`{key}`", f"`{text}`").alias("row"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingles(batch.column(1), words))
+            sets = list(shingles(batch.column(0), words))
             sizes = pa.array([len(s) for s in sets], type=pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(
+            yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), sizes, pa.array(
                 class_ids(sets), type=pa.int64(), mask=np.array([not len(s) for s in sets], dtype=bool))],
-                names=["key", "n_shingles", "node"])
+                names=["key", "row", "n_shingles", "node"])
 
     kind = docs.schema[key].dataType.simpleString()
-    known = materialize(docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).mapInArrow(
-        describe, f"key {kind}, n_shingles long, node long"))
-    groups = components(_candidates(texts, words, percent))
-    roots = components(_links(texts, groups, words, percent))
+    known = materialize(rows.mapInArrow(describe, f"key {kind}, row long, n_shingles long, node long"))
+    groups = components(_candidates(rows.select("text"), words, percent))
+    chosen = known.join(groups, "node").groupBy("node").agg(F.min("row").alias("row")).select("row")
+    roots = components(_links(rows.join(chosen, "row", "left_semi").select("text"), groups, words, percent))
     classes = known.where("node is not null").groupBy("node").agg(F.min("key").alias("least")).join(
         roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = classes.select("node", "root").join(
