@@ -89,8 +89,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         if not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-        configured = tempfile.mkdtemp(prefix="foldwise-shared-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="foldwise-shared-"))
+        return sc._jsc.sc().getCheckpointDir().get()
     if not current.isDefined():
         sc.setCheckpointDir(configured)
     return configured

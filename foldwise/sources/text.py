@@ -25,24 +25,23 @@ def _first_line(spark: SparkSession, path: str) -> str:
 
 
 def number_lines(df: DataFrame, col: str = "row_id") -> DataFrame:
-    """Consecutive numbers from 0 in the order rows were read.
+    """Consecutive numbers from 0 in the order of file names and lines.
 
-    ``monotonically_increasing_id`` puts the partition index in the high bits
-    and the position inside the partition in the low 33 bits; per-partition
-    row counts (one small row per partition) give each partition's offset.
-    Everything stays in the JVM.  The input's partitions must be file splits
-    read in order, as they are straight after a read.
+    ``monotonically_increasing_id`` grows along each split of a file, but
+    splits are read in the order of their sizes.  Row counts per split (one
+    small row each), added up by file name and position, give each split's
+    offset.  ``df`` must come straight from a file read.
     """
-    tagged = df.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
-        "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1))).alias("_off"))
-    # one row per input partition: a bounded table, broadcast to every task
-    numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        col, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos")).cast("long"))
-    return numbered.drop("_mid", "_part", "_pos", "_off")
+    tagged = df.select("*", F.col("_metadata.file_path").alias("_file"),
+                       F.col("_metadata.file_block_start").alias("_start"),
+                       F.monotonically_increasing_id().alias("_mid"))
+    splits = tagged.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = splits.select("_file", "_start", (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_off"))
+    # one row per file split: a bounded table, broadcast to every task
+    numbered = tagged.join(F.broadcast(offsets), ["_file", "_start"]).withColumn(
+        col, (F.col("_off") + F.col("_mid")).cast("long"))
+    return numbered.drop("_mid", "_file", "_start", "_off")
 
 
 def read_matrix(spark: SparkSession, path: str, sep: str = " ", n_columns: int | None = None,

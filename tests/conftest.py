@@ -9,8 +9,6 @@ from foldwise.session import local_session
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, partitions=4, app="foldwise-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="foldwise-test-"))
     yield session
 
 

@@ -51,3 +51,16 @@ def test_line_numbers_follow_file_order_across_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert sorted((r["row_id"], r["_c0"]) for r in rows) == [(i, float(i)) for i in range(500)]
+
+
+def test_lines_are_numbered_by_file_name(spark, scratch):
+    import os
+
+    from foldwise.sources.text import read_matrix
+
+    os.mkdir(f"{scratch}/lines")
+    for name, first, count in (("a.txt", 0, 3), ("b.txt", 3, 500), ("c.txt", 503, 40)):
+        with open(f"{scratch}/lines/{name}", "w") as file:
+            file.writelines(f"{i} 1\n" for i in range(first, first + count))
+    rows = read_matrix(spark, f"{scratch}/lines").collect()
+    assert len(rows) == 543 and all(r["row_id"] == r["_c0"] for r in rows)
