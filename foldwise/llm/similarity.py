@@ -36,6 +36,9 @@ from foldwise.session import materialize, ship_package
 ORDER = 0xD6E8FEB86659FD93
 # Hash functions tried before a document is indexed by its single n-grams.
 TRIES = 6
+# Bits of the filter that tells which classes have a candidate.
+FILTER_BITS = 1 << 26
+BITMAP = 1 << 15
 # Classes of a candidate group that one task compares with as many others.
 BLOCK = 4096
 
@@ -235,22 +238,19 @@ def similar_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int) -> lis
 def components(links: DataFrame) -> DataFrame:
     """(node, root): the smallest node that each node of ``links`` (a, b) is connected to.
 
-    Each round takes the smallest root among a node and its neighbours and then that
-    root's own root, so long chains shorten quickly.
+    Every round hands the smallest root of its neighbours to each node, until the sum of
+    all roots stands still.  ``links`` are stars over whole groups, so rounds are few.
     """
-    both = materialize(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    roots = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("root"))
-                        .withColumnRenamed("a", "node"))
+    ends = F.explode(F.array(*[F.struct(F.col(x).alias("node"), F.col(y).alias("near"))
+                               for x in ("a", "b") for y in ("a", "b")])).alias("end")
+    both = materialize(links.select(ends).select("end.*").distinct())
+    total, roots = None, materialize(both.groupBy("node").agg(F.min("near").alias("root")))
     while True:
-        near = both.join(roots.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("root").alias("near"))
-        closer = roots.join(near.withColumnRenamed("a", "node"), "node").select(
-            "node", F.col("root").alias("old"), F.least("root", "near").alias("next"))
-        jump = roots.select(F.col("node").alias("next"), F.col("root").alias("further"))
-        moved = materialize(closer.join(jump, "next").select("node", "old", F.least("next", "further").alias("root")))
-        changed = not moved.where("old != root").isEmpty()
-        roots = moved.select("node", "root")
-        if not changed:
+        before, total = total, roots.agg(F.sum(F.col("root").cast("decimal(38,0)"))).first()[0]
+        if total == before:
             return roots
+        known = roots.withColumnRenamed("node", "near")
+        roots = materialize(both.join(known, "near").groupBy("node").agg(F.min("root").alias("root")))
 
 
 def _candidates(texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -288,17 +288,30 @@ def _candidates(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return indexed.groupBy("bucket").applyInArrow(match, "a long, b long").distinct()
 
 
-def _links(texts: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of similar classes that connect all linked classes of each candidate group.
+def _class_filter(groups: DataFrame) -> np.ndarray:
+    """A bit for each class of ``groups`` modulo ``FILTER_BITS``: 8 MB for any number of classes."""
+    place = F.pmod(F.col("node"), F.lit(FILTER_BITS))
+    maps = groups.groupBy((place / BITMAP).cast("int").alias("map")).agg(
+        F.bitmap_construct_agg((place % BITMAP).cast("int")).alias("bits")).collect()
+    bits = np.zeros((FILTER_BITS // BITMAP, BITMAP // 8), dtype=np.uint8)
+    for row in maps:
+        bits[row["map"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return bits.reshape(-1)
+
 
-    ``texts`` holds a text of every class that is in a group."""
+def _links(texts: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of similar classes that connect all linked classes of each candidate group."""
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = _class_filter(groups)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingles(batch.column(0), words))
-            yield pa.RecordBatch.from_arrays([pa.array(class_ids(sets), type=pa.int64()), pa.array(
-                [s.tobytes() for s in sets], type=pa.binary())], names=["node", "grams"])
+            classes, first = np.unique(class_ids(sets), return_index=True) if sets else (np.array([], np.int64), [])
+            place = classes % FILTER_BITS
+            chosen = np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+            yield pa.RecordBatch.from_arrays([pa.array(classes[chosen], type=pa.int64()), pa.array(
+                [sets[first[i]].tobytes() for i in chosen], type=pa.binary())], names=["node", "grams"])
 
     sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     sets = texts.mapInArrow(read, "node long, grams binary").dropDuplicates(["node"])
@@ -326,23 +339,21 @@ def similar_documents(docs: DataFrame, words: int, percent: int, key: str = "doc
     """One row per document: key, ``n_shingles`` and ``component_id``, the smallest key
     reachable over pairs of similarity ``percent`` / 100 or more."""
     ship_package(docs.sparkSession)
-    # Rows are told apart by key and text, as a key may be null or repeat.
-    rows = docs.select(F.col(f"`{text}`").alias("text"), F.col(f"`{key}`").alias("key"),
-                       F.xxhash64(f"`{key}`", f"`{text}`").alias("row"))
+    texts = docs.select(F.col(f"`{text}`").alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingles(batch.column(0), words))
+            sets = list(shingles(batch.column(1), words))
             sizes = pa.array([len(s) for s in sets], type=pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), sizes, pa.array(
+            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(
                 class_ids(sets), type=pa.int64(), mask=np.array([not len(s) for s in sets], dtype=bool))],
-                names=["key", "row", "n_shingles", "node"])
+                names=["key", "n_shingles", "node"])
 
     kind = docs.schema[key].dataType.simpleString()
-    known = materialize(rows.mapInArrow(describe, f"key {kind}, row long, n_shingles long, node long"))
-    groups = components(_candidates(rows.select("text"), words, percent))
-    chosen = known.join(groups, "node").groupBy("node").agg(F.min("row").alias("row")).select("row")
-    roots = components(_links(rows.join(chosen, "row", "left_semi").select("text"), groups, words, percent))
+    known = materialize(docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).mapInArrow(
+        describe, f"key {kind}, n_shingles long, node long"))
+    groups = components(_candidates(texts, words, percent))
+    roots = components(_links(texts, groups, words, percent))
     classes = known.where("node is not null").groupBy("node").agg(F.min("key").alias("least")).join(
         roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = classes.select("node", "root").join(
