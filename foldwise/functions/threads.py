@@ -4,7 +4,7 @@ Spark already runs one task per core; a multi-threaded BLAS in every task
 would oversubscribe the cores many times over.  ``single_threaded_blas`` is
 called at the start of each NumPy kernel and is cheap after the first call.
 A job with fewer tasks than cores (one model to train) may give each task a
-larger budget with ``blas_threads``.
+larger budget (``task_threads``) with ``blas_threads``.
 """
 
 from __future__ import annotations
@@ -52,3 +52,12 @@ def blas_threads(n: int) -> None:
 
 def single_threaded_blas() -> None:
     blas_threads(1)
+
+
+def task_threads(spark, tasks: int) -> int:
+    """BLAS threads for each of ``tasks`` tasks: the cores that Spark gives a task, or
+    all idle cores of the machine in local mode."""
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return max(1, context.defaultParallelism // max(1, tasks))
+    return int(context.getConf().get("spark.task.cpus", "1"))

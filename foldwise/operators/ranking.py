@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.hashing import HASH_BITS, fold_hash
-from foldwise.session import materialize_if_large
 
 BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
@@ -77,10 +76,10 @@ def rank_by_hash(
 ) -> DataFrame:
     """Rank rows by ``(fold_hash(seed, id), id)``, from 0, within ``by``.
 
-    The input feeds several branches (bucket counts, offsets, numbering); a
-    large one is checkpointed first so it is computed once.
+    The input is read twice, for the bucket counts with its id only; write it
+    first if it is costly to compute.
     """
-    hashed = materialize_if_large(df).withColumn(hash_col, fold_hash(seed, id_col))
+    hashed = df.withColumn(hash_col, fold_hash(seed, id_col))
     bucket = F.shiftright(F.col(hash_col), HASH_BITS - BUCKET_BITS)
     ranked = global_rank(hashed, [hash_col, id_col], bucket, by, rank_col, count_col)
     return ranked.drop(hash_col) if hash_col.startswith("_") else ranked
@@ -111,8 +110,6 @@ def rank_by_key(
     """
     keys = list(by)
     ident = F.col(id_col)
-    # the input feeds several branches (bounds, bucket counts, offsets, numbering)
-    df = materialize_if_large(df)
     if keys:
         bounds = df.groupBy(*keys).agg(F.min(id_col).alias("_id_min"), F.max(id_col).alias("_id_max"))
         staged = df.join(bounds, on=keys, how="inner")

@@ -76,3 +76,11 @@ def assign_batches(df: DataFrame, batch_size: int, epochs: Sequence[int] = (1,),
         ranked = rank_by_key(per_epoch, id_col, keys, "_rank", "_n")
     return ranked.withColumn("batch_id", F.floor(F.col("_rank") / batch_size).cast("int")).drop("_rank", "_n")
 
+
+
+def bounded_rows(rows: DataFrame, by: Sequence[str], id_col: str, limit: int) -> DataFrame:
+    """About ``limit`` rows of each ``by`` group, chosen by a hash of ``id_col``; all
+    rows of a group that has no more.  The same ids are taken from every group of a size."""
+    sizes = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_size"))
+    place = F.pmod(F.xxhash64(F.lit("bounded"), F.col(id_col)), F.lit(1 << 30)) / F.lit(1 << 30)
+    return rows.join(F.broadcast(sizes), list(by)).where(place < F.lit(limit) / F.col("_size")).drop("_size")

@@ -3,18 +3,11 @@
 Rows carry a ``model`` key (a fold, an inner fold, a setting, or any mix),
 so one Spark job advances every model of a search together.
 
-Two execution modes, chosen per call from the training-row counts:
-
-* **Single shard** - every model's training rows fit one bounded shard
-  (``SHARD_ROWS``).  ``groupBy(model).applyInPandas`` trains each model in
-  one task through all epochs, which is exactly sequential mini-batch SGD,
-  and records the whole-set loss of every set after each epoch.
-* **Averaged shards** - beyond that, rows are hashed into shards of at most
-  ``SHARD_ROWS``; each epoch is one job in which every shard runs its
-  mini-batches from the broadcast weights, and the weights (and optimiser
-  state) are averaged by row count (parameter averaging, as in Zinkevich et
-  al. 2010 and McMahan et al. 2017).  A second pass per epoch computes the
-  whole-set losses.  With one shard this equals the first mode.
+Each model is trained in one task (``groupBy(model).applyInPandas``) by exact
+sequential mini-batch steps through all epochs.  What a task holds is bounded by
+``fit_rows``: of each set of a model that many rows are taken, chosen by a hash of
+their ids, or all rows where there are fewer.  Prediction covers every row and is
+distributed.
 
 Only parameter-sized values travel to the driver; rows never do.  Every fit
 starts from fresh weights drawn from its spec's seed, so a lost task re-runs
@@ -23,7 +16,6 @@ to the same result.
 
 from __future__ import annotations
 
-import math
 from dataclasses import replace
 
 import numpy as np
@@ -33,11 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldwise.operators import networks as N
-from foldwise.operators.partials import sum_by_key
-from foldwise.functions.threads import blas_threads, single_threaded_blas
+from foldwise.operators.splits import bounded_rows
+from foldwise.functions.threads import blas_threads, single_threaded_blas, task_threads
 from foldwise.session import ship_package
 
-SHARD_ROWS = 100_000
+# Rows of each set of a model that are used to fit and watch it.
+FIT_ROWS = 100_000
 
 _TRAIN_SCHEMA = T.StructType([
     T.StructField("model", T.IntegerType()), T.StructField("epoch", T.IntegerType()),
@@ -61,7 +54,7 @@ class Trained:
         self.specs, self.params, self.history = specs, params, history
 
 
-def _single_shard_kernel(specs: dict, train_set: str, record: bool, threads: int = 1):
+def _fit_kernel(specs: dict, train_set: str, record: bool, threads: int = 1):
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         blas_threads(threads)
         model = int(pdf["model"].iloc[0])
@@ -71,6 +64,8 @@ def _single_shard_kernel(specs: dict, train_set: str, record: bool, threads: int
         y = pdf["label"].to_numpy(np.float64)
         ids = pdf["row_id"].to_numpy(np.int64)
         tr = sets == train_set
+        if not tr.any():
+            return pd.DataFrame({f.name: [] for f in _TRAIN_SCHEMA.fields})
         order = np.argsort(ids[tr], kind="stable")
         xt, yt, it = x[tr][order], y[tr][order], ids[tr][order]
         evals = {s: (x[sets == s], y[sets == s]) for s in np.unique(sets)} if record else None
@@ -88,155 +83,33 @@ def _single_shard_kernel(specs: dict, train_set: str, record: bool, threads: int
 
 
 def train(rows: DataFrame, specs: dict, train_set: str = "train", record: bool = True,
-          shard_rows: int = SHARD_ROWS, sharded: bool = False, data_of: dict | None = None) -> Trained:
+          fit_rows: int = FIT_ROWS, data_of: dict | None = None) -> Trained:
     """Train one network per ``model`` key.
 
     ``rows``: ``model int, set_name string, row_id long, features
     array<double>, label double``; rows whose set is ``train_set`` are
     fitted, and with ``record`` the mean loss of every set is logged after
-    each epoch (``history``: ``model, epoch, set_name, loss``).  ``sharded``
-    forces the averaged-shard mode even when every model fits one shard.
+    each epoch (``history``: ``model, epoch, set_name, loss``).  About
+    ``fit_rows`` rows of each set are used, or all if there are fewer.
 
     With ``data_of`` (model -> data key) the ``model`` column of ``rows``
-    holds data keys instead, and every model trains on the rows of its key:
-    a search over settings then never copies its rows per setting in the
-    sharded mode (each shard task trains all models of its key), and copies
-    them at most once per model, within the shard bound, in the single-shard
-    mode.
+    holds data keys instead, and every model trains on the rows of its key.
     """
     spark = rows.sparkSession
     ship_package(spark)
-    rows = rows.select("model", "set_name", "row_id", "features", F.col("label").cast("double"))
-    counts = {r["model"]: r["n"] for r in rows.filter(F.col("set_name") == train_set)
-              .groupBy("model").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if data_of is not None:
-        counts = {m: counts.get(k, 0) for m, k in data_of.items()}
-        counts = {m: n for m, n in counts.items() if n}
-    missing = set(specs) - set(counts)
+    rows = bounded_rows(rows.select("model", "set_name", "row_id", "features", F.col("label").cast("double")),
+                        ["model", "set_name"], "row_id", fit_rows)
+    pairs = spark.createDataFrame([(int(m), int(k)) for m, k in (data_of or {m: m for m in specs}).items()],
+                                  "_m int, model int")
+    rows = rows.join(F.broadcast(pairs), "model").drop("model").withColumnRenamed("_m", "model")
+    out = rows.groupBy("model").applyInPandas(
+        _fit_kernel(specs, train_set, record, task_threads(spark, len(specs))), _TRAIN_SCHEMA).persist()
+    params = {r["model"]: N.unflatten(specs[r["model"]], np.asarray(r["params"]))
+              for r in out.filter(F.col("set_name") == _PARAMS).select("model", "params").collect()}
+    missing = set(specs) - set(params)
     if missing:
         raise ValueError(f"models without training rows: {sorted(missing)}")
-    small = max(counts.values()) <= shard_rows and not sharded
-    if data_of is not None and small:
-        pairs = spark.createDataFrame([(int(m), int(k)) for m, k in data_of.items()], "_m int, model int")
-        rows = rows.join(F.broadcast(pairs), "model").drop("model").withColumnRenamed("_m", "model")
-        data_of = None
-    if small:
-        # fewer models than cores: let each model's task use the idle cores for BLAS
-        threads = max(1, spark.sparkContext.defaultParallelism // max(1, len(specs)))
-        out = rows.groupBy("model").applyInPandas(_single_shard_kernel(specs, train_set, record, threads),
-                                                  _TRAIN_SCHEMA)
-        out = out.persist()
-        params = {}
-        for r in out.filter(F.col("set_name") == _PARAMS).select("model", "params").collect():
-            params[r["model"]] = N.unflatten(specs[r["model"]], np.asarray(r["params"]))
-        history = out.filter(F.col("set_name") != _PARAMS).select("model", "epoch", "set_name", "loss")
-        return Trained(specs, params, history)
-    return _train_sharded(rows, specs, counts, train_set, record, shard_rows, data_of)
-
-
-def _epoch_kernel(specs: dict, flat: dict, states: dict, epoch: int, train_set: str, members: dict):
-    """One epoch on one shard for every model trained on the shard's data key."""
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        single_threaded_blas()
-        key = int(pdf["model"].iloc[0])
-        pdf = pdf[pdf["set_name"] == train_set]
-        out = {"model": [], "n": [], "params": [], "state": []}
-        if len(pdf) == 0:
-            return pd.DataFrame(out)
-        ids = pdf["row_id"].to_numpy(np.int64)
-        order = np.argsort(ids, kind="stable")
-        y = pdf["label"].to_numpy(np.float64)[order]
-        n = len(y)
-        x = None
-        for model in members.get(key, []):
-            spec = specs[model]
-            if x is None:
-                x = _stack(pdf["features"], spec.layers[0])[order]
-            params = N.unflatten(spec, flat[model].copy())
-            state = {k: ([a.copy() for a in v] if isinstance(v, list) else v) for k, v in states[model].items()}
-            N.run_epochs(spec, params, state, x, y, ids[order], epoch, 1)
-            packed = [N.flatten(state[k]) for k in ("m", "v") if k in state]
-            out["model"].append(model)
-            out["n"].append(n)
-            out["params"].append((N.flatten(params) * n).tolist())
-            out["state"].append((np.concatenate(packed) * n).tolist() if packed else [])
-        return pd.DataFrame(out)
-
-    return kernel
-
-
-_EPOCH_SCHEMA = T.StructType([
-    T.StructField("model", T.IntegerType()), T.StructField("n", T.LongType()),
-    T.StructField("params", T.ArrayType(T.DoubleType())), T.StructField("state", T.ArrayType(T.DoubleType())),
-])
-
-
-def _loss_kernel(specs: dict, params: dict, members: dict):
-    def kernel(batches):
-        single_threaded_blas()
-        acc: dict = {}
-        for pdf in batches:
-            for (key, set_name), part in pdf.groupby(["model", "set_name"]):
-                y = part["label"].to_numpy(np.float64)
-                for model in members.get(int(key), []):
-                    spec = specs[model]
-                    x = _stack(part["features"], spec.layers[0])
-                    with np.errstate(over="ignore", invalid="ignore"):
-                        loss = N.loss_value(spec, N.forward_chunked(spec, params[model], x), y)
-                    s, n = acc.get((model, set_name), (0.0, 0))
-                    acc[(model, set_name)] = (s + loss * len(y), n + len(y))
-        yield pd.DataFrame([{"model": k[0], "set_name": k[1], "loss_sum": v[0], "n": v[1]} for k, v in acc.items()],
-                           columns=["model", "set_name", "loss_sum", "n"])
-
-    return kernel
-
-
-_LOSS_SCHEMA = "model int, set_name string, loss_sum double, n long"
-
-
-def _train_sharded(rows: DataFrame, specs: dict, counts: dict, train_set: str, record: bool,
-                   shard_rows: int, data_of: dict | None = None) -> Trained:
-    spark = rows.sparkSession
-    data_of = data_of or {m: m for m in specs}
-    members: dict = {}
-    for m, k in data_of.items():
-        if m in specs:
-            members.setdefault(int(k), []).append(int(m))
-    key_rows = {int(k): max(counts[m] for m in ms) for k, ms in members.items()}
-    shards = {k: max(1, math.ceil(n / shard_rows)) for k, n in key_rows.items()}
-    shard_map = spark.createDataFrame(list(shards.items()), "model int, n_shards int")
-    staged = rows.join(F.broadcast(shard_map), "model").withColumn(
-        "shard", F.pmod(F.xxhash64("row_id"), F.col("n_shards")).cast("int")
-    ).drop("n_shards").persist()
-    params = {m: N.init_params(s) for m, s in specs.items()}
-    states = {m: N.init_state(s, params[m]) for m, s in specs.items()}
-    history = []
-    max_epochs = max(s.epochs for s in specs.values())
-    for epoch in range(1, max_epochs + 1):
-        active = {m: s for m, s in specs.items() if s.epochs >= epoch}
-        flat = {m: N.flatten(params[m]) for m in active}
-        live = {k: [m for m in ms if m in active] for k, ms in members.items()}
-        part = staged.filter(F.col("model").isin([k for k, ms in live.items() if ms]))
-        res = part.groupBy("model", "shard").applyInPandas(
-            _epoch_kernel(active, flat, states, epoch, train_set, live), _EPOCH_SCHEMA
-        )
-        # weights x rows summed per model on the executors, then averaged here
-        totals = {k[0]: v for k, v in sum_by_key(res, ["model"], ["params", "state", "n"]).items()}
-        for m, (p, s, n) in totals.items():
-            params[m] = N.unflatten(specs[m], p / n)
-            st = states[m]
-            n_sh = shards[int(data_of[m])]
-            st["t"] += math.ceil(counts[m] / n_sh / specs[m].batch_size) if specs[m].batch_size else 1
-            size = sum(a.size for a in params[m])
-            for i, k in enumerate(k for k in ("m", "v") if k in st):
-                st[k] = N.unflatten(specs[m], (s / n)[i * size:(i + 1) * size])
-        if record:
-            sums = part.mapInPandas(
-                _loss_kernel(active, {m: params[m] for m in active}, live), _LOSS_SCHEMA
-            ).groupBy("model", "set_name").agg((F.sum("loss_sum") / F.sum("n")).alias("loss")).collect()
-            history += [(r["model"], epoch, r["set_name"], r["loss"]) for r in sums]
-    staged.unpersist()
-    return Trained(specs, params, spark.createDataFrame(history, HISTORY_SCHEMA))
+    return Trained(specs, params, out.filter(F.col("set_name") != _PARAMS).select("model", "epoch", "set_name", "loss"))
 
 
 def _predict_kernel(specs: dict, params: dict):

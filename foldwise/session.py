@@ -114,19 +114,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Inputs estimated above this size are checkpointed before they feed several branches.
-LARGE_INPUT_BYTES = 256 << 20
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (from file sizes and operators); no job runs."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def materialize_if_large(df: DataFrame, limit: int = LARGE_INPUT_BYTES) -> DataFrame:
-    """Checkpoint ``df`` when its estimated size passes ``limit``.
-
-    Re-reading a small input once per branch costs less than writing it; a
-    large one is computed once instead of once per branch.
-    """
-    return materialize(df) if estimated_bytes(df) > limit else df
+def task_slots(spark: SparkSession) -> int:
+    """Tasks that the session can run at the same time."""
+    context = spark.sparkContext._jsc.sc()
+    return max(1, context.maxNumConcurrentTasks(context.resourceProfileManager().defaultResourceProfile()))

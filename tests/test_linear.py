@@ -12,19 +12,23 @@ def test_one_descent_step_matches_hand_computation(spark):
     assert abs(w[0]) < 1e-15 and abs(w[1] - 0.05) < 1e-15
 
 
-def test_synchronous_passes_equal_in_task_descent(spark):
+def test_descent_over_tasks_equals_descent_over_all_rows(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(60, 3))
     y = np.where(x[:, 0] + 0.5 * rng.normal(size=60) > 0, 1.0, -1.0)
     data = [(m, "subtrain" if (i + m) % 3 else "validation", [1.0, *x[i].tolist()], float(y[i]))
             for m in range(2) for i in range(60)]
     rows = spark.createDataFrame(data, "model int, set_name string, features array<double>, y double")
-    local = {(r["model"], r["iteration"], r["set_name"]): r["loss"]
-             for r in L.logistic_descent(rows.repartition(3), 5, 0.1).collect()}
-    sync = {(r["model"], r["iteration"], r["set_name"]): r["loss"]
-            for r in L.logistic_descent(rows.repartition(3), 5, 0.1, force_sync=True).collect()}
-    assert local.keys() == sync.keys()
-    assert max(abs(local[k] - sync[k]) for k in local) < 1e-12
+    hist = L.logistic_descent(rows.repartition(3), 5, 0.1)
+    assert len(hist.take(1)) == 1
+    got = {(r["model"], r["iteration"], r["set_name"]): r["loss"] for r in hist.collect()}
+    assert len(got) == 2 * 5 * 2
+    for m in range(2):
+        sets = {s: tuple(np.array([r[i] for r in data if r[:2] == (m, s)]) for i in (2, 3))
+                for s in ("subtrain", "validation")}
+        _, expected = L.logistic_gd_path(*sets["subtrain"], 5, 0.1, sets)
+        for s, losses in expected.items():
+            assert np.allclose([got[(m, t + 1, s)] for t in range(5)], losses, atol=1e-12)
 
 
 def test_lasso_solution_meets_optimality_conditions():
@@ -49,8 +53,8 @@ def test_l2_logistic_gradient_vanishes(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(80, 3))
     t = (x[:, 0] - x[:, 1] + rng.normal(size=80) > 0).astype(float)
-    rows = spark.createDataFrame([(0, x[i].tolist(), float(t[i])) for i in range(80)],
-                                 "task int, features array<double>, label double")
+    rows = spark.createDataFrame([(0, i, x[i].tolist(), float(t[i])) for i in range(80)],
+                                 "task int, row_id long, features array<double>, label double")
     fit = L.fit_l2_logistic(rows, [0.5]).first()
     w, b = np.array(fit["coef"]), fit["intercept"]
     p = 1 / (1 + np.exp(-(x @ w + b)))
@@ -58,18 +62,16 @@ def test_l2_logistic_gradient_vanishes(spark):
     assert np.abs(g).max() < 1e-6 and abs(0.5 * (p - t).sum()) < 1e-6
 
 
-def test_distributed_newton_equals_in_task_newton(spark, monkeypatch):
+def test_l2_logistic_fits_a_bounded_share_of_a_large_task(spark):
     rng = np.random.default_rng(4)
-    x = rng.normal(size=(120, 3))
-    t = (x[:, 0] + 0.3 * rng.normal(size=120) > 0).astype(float)
-    rows = spark.createDataFrame([(i % 2, x[i].tolist(), float(t[i])) for i in range(120)],
-                                 "task int, features array<double>, label double").repartition(3)
-    local = {(r["task"], r["c"]): (r["coef"], r["intercept"]) for r in L.fit_l2_logistic(rows, [0.1, 10.0]).collect()}
-    monkeypatch.setattr(L, "SHARD_ROWS", 10)
-    dist = {(r["task"], r["c"]): (r["coef"], r["intercept"]) for r in L.fit_l2_logistic(rows, [0.1, 10.0]).collect()}
-    assert local.keys() == dist.keys()
-    for k in local:
-        assert np.allclose(local[k][0], dist[k][0], atol=1e-6) and abs(local[k][1] - dist[k][1]) < 1e-6
+    x = rng.normal(size=(4000, 2))
+    t = (x[:, 0] + 0.5 * rng.normal(size=4000) > 0).astype(float)
+    rows = spark.createDataFrame([(0, i, x[i].tolist(), float(t[i])) for i in range(4000)],
+                                 "task int, row_id long, features array<double>, label double")
+    whole, part = (np.array(L.fit_l2_logistic(rows, [1.0], fit_rows=n).first()["coef"]) for n in (4000, 1000))
+    assert not np.array_equal(whole, part)
+    right = [((x @ w > 0) == t).mean() for w in (whole, part)]
+    assert abs(right[0] - right[1]) < 0.02
 
 
 def test_grid_search_takes_any_estimator(spark):

@@ -44,7 +44,7 @@ def test_conv_gradients_match_finite_differences_in_single_precision():
             assert abs(num - grads[k].ravel()[idx]) < 1e-4 + 1e-2 * abs(num)
 
 
-def test_one_shard_training_equals_a_sequential_loop(spark):
+def test_training_equals_a_sequential_loop(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(50, 3))
     y = (x[:, 0] > 0).astype(float)
@@ -57,12 +57,9 @@ def test_one_shard_training_equals_a_sequential_loop(spark):
     N.run_epochs(spec, params, state, x, y, np.arange(50), 1, 3)
     for a, b in zip(trained.params[0], params):
         assert np.allclose(a, b, atol=1e-12)
-    sharded = TR.train(rows, {0: spec}, record=False, shard_rows=1000, sharded=True)
-    for a, b in zip(sharded.params[0], params):
-        assert np.allclose(a, b, atol=1e-12)
 
 
-def test_averaged_shards_still_learn(spark):
+def test_a_bounded_share_of_the_rows_still_learns(spark):
     # made-up learnable data for the test: the label is the sign of the first feature
     rng = np.random.default_rng(6)
     x = rng.normal(size=(600, 4))
@@ -71,7 +68,7 @@ def test_averaged_shards_still_learn(spark):
         [(0, "train" if i < 500 else "test", i, x[i].tolist(), float(y[i])) for i in range(600)],
         "model int, set_name string, row_id long, features array<double>, label double")
     spec = N.NetSpec(layers=(4, 8, 1), loss="bce", lr=0.1, batch_size=16, epochs=5, seed=2)
-    trained = TR.train(rows.filter("set_name = 'train'"), {0: spec}, record=True, shard_rows=100)
+    trained = TR.train(rows.filter("set_name = 'train'"), {0: spec}, record=True, fit_rows=250)
     pred = TR.predict(rows.filter("set_name = 'test'"), trained).join(rows.select("row_id", "label"), "row_id")
     acc = pred.select(F.avg(((F.col("output")[0] > 0).cast("double") == F.col("label")).cast("double"))).first()[0]
     assert acc > 0.85
@@ -87,12 +84,11 @@ def test_settings_share_rows_by_data_key(spark):
                                  "model int, set_name string, row_id long, features array<double>, label double")
     specs = {5: N.NetSpec(layers=(3, 4, 1), loss="bce", lr=0.1, batch_size=8, epochs=2, seed=1),
              6: N.NetSpec(layers=(3, 4, 1), loss="bce", optimizer="adam", lr=0.01, batch_size=8, epochs=2, seed=2)}
-    small = TR.train(rows, specs, record=True, data_of={5: 0, 6: 0})
-    shard = TR.train(rows, specs, record=True, data_of={5: 0, 6: 0}, sharded=True, shard_rows=1000)
+    trained = TR.train(rows, specs, record=True, data_of={5: 0, 6: 0})
     for m in specs:
         params = N.init_params(specs[m])
         state = N.init_state(specs[m], params)
         N.run_epochs(specs[m], params, state, x, y, np.arange(80), 1, 2)
-        for a, b, c in zip(small.params[m], shard.params[m], params):
-            assert np.allclose(a, c, atol=1e-12) and np.allclose(b, c, atol=1e-12)
-    assert small.history.count() == shard.history.count() == 4
+        for a, b in zip(trained.params[m], params):
+            assert np.allclose(a, b, atol=1e-12)
+    assert trained.history.count() == 4

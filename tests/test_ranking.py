@@ -115,13 +115,9 @@ def test_clustered_ids_are_spread_over_many_buckets(spark):
     assert [ranked[i] for i in ids] == list(range(600))
 
 
-def test_large_inputs_are_checkpointed_before_ranking(spark, monkeypatch):
-    from foldwise import session
-    from foldwise.operators import ranking
-
-    df = spark.range(50).withColumnRenamed("id", "row_id")
-    seen = []
-    monkeypatch.setattr(ranking, "materialize_if_large",
-                        lambda d: seen.append(session.estimated_bytes(d)) or session.materialize_if_large(d, 1))
-    got = sorted(r["fold_id"] for r in kfold_by_hash(df, "row_id", 5).collect())
-    assert seen and got == sorted([f for f in range(5) for _ in range(10)])
+def test_bounded_rows_take_small_groups_whole(spark):
+    from foldwise.operators.splits import bounded_rows
+
+    rows = spark.range(5000).selectExpr("id AS row_id", "CASE WHEN id < 300 THEN 'small' ELSE 'large' END AS part")
+    got = {r["part"]: r["count"] for r in bounded_rows(rows, ["part"], "row_id", 500).groupBy("part").count().collect()}
+    assert got["small"] == 300 and 400 < got["large"] < 600
