@@ -19,16 +19,16 @@ def test_descent_over_tasks_equals_descent_over_all_rows(spark):
     data = [(m, "subtrain" if (i + m) % 3 else "validation", [1.0, *x[i].tolist()], float(y[i]))
             for m in range(2) for i in range(60)]
     rows = spark.createDataFrame(data, "model int, set_name string, features array<double>, y double")
-    hist = L.logistic_descent(rows.repartition(3), 5, 0.1)
-    assert len(hist.take(1)) == 1
-    got = {(r["model"], r["iteration"], r["set_name"]): r["loss"] for r in hist.collect()}
-    assert len(got) == 2 * 5 * 2
-    for m in range(2):
-        sets = {s: tuple(np.array([r[i] for r in data if r[:2] == (m, s)]) for i in (2, 3))
-                for s in ("subtrain", "validation")}
-        _, expected = L.logistic_gd_path(*sets["subtrain"], 5, 0.1, sets)
-        for s, losses in expected.items():
-            assert np.allclose([got[(m, t + 1, s)] for t in range(5)], losses, atol=1e-12)
+    for task_rows in (1000, 10):
+        hist = L.logistic_descent(rows.repartition(3), 5, 0.1, task_rows=task_rows)
+        got = {(r["model"], r["iteration"], r["set_name"]): r["loss"] for r in hist.collect()}
+        assert len(got) == 2 * 5 * 2
+        for m in range(2):
+            sets = {s: tuple(np.array([r[i] for r in data if r[:2] == (m, s)]) for i in (2, 3))
+                    for s in ("subtrain", "validation")}
+            _, expected = L.logistic_gd_path(*sets["subtrain"], 5, 0.1, sets)
+            for s, losses in expected.items():
+                assert np.allclose([got[(m, t + 1, s)] for t in range(5)], losses, atol=1e-12)
 
 
 def test_lasso_solution_meets_optimality_conditions():
