@@ -166,8 +166,13 @@ def tune_epoch_budget(spark: SparkSession, folder: str) -> DataFrame:
 
 def tune_epochs_kfold(spark: SparkSession, folder: str) -> DataFrame:
     """Best validation epoch of each fold (30 epochs) and the refit epoch
-    count: their mean rounded half to even.  The refit on all rows starts
-    from fresh weights."""
+    count: their mean rounded half to even."""
+    return fit_epochs_kfold(spark, folder)[0]
+
+
+def fit_epochs_kfold(spark: SparkSession, folder: str) -> tuple[DataFrame, TR.Trained]:
+    """The table of ``tune_epochs_kfold`` and the network refitted on all rows from
+    fresh weights, as model 0 for ``operators.training.predict``."""
     folded, d = spam_folds(spark, folder)
     scaled = feat.standardize_by_fold(folded, d, 3)
     hist = _validation_history(scaled, {f: mlp_spec(d, SEED + f, epochs=30) for f in range(3)})
@@ -176,15 +181,20 @@ def tune_epochs_kfold(spark: SparkSession, folder: str) -> DataFrame:
     all_rows = feat.standardize_by_fold(folded.withColumn("fold_id", F.lit(-1)), d, 1).select(
         F.lit(0).alias("model"), F.lit("train").alias("set_name"), "row_id", "features", "label"
     )
-    TR.train(all_rows, {0: mlp_spec(d, SEED, epochs=max(chosen, 1))}, record=False)
+    refit = TR.train(all_rows, {0: mlp_spec(d, SEED, epochs=max(chosen, 1))}, record=False)
     return best.select(F.col("model").alias("fold_id"), F.col("best_epoch").cast("int"), "best_loss",
-                       F.lit(chosen).cast("int").alias("chosen_epochs"))
+                       F.lit(chosen).cast("int").alias("chosen_epochs")), refit
 
 
 def tune_epochs_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Subtrain and validation loss of a d-10-10-1 network over 100 epochs on
-    an 80/20 split; ``is_best`` marks the validation epoch of least loss.  The
-    best epoch count is then refitted on all rows from fresh weights."""
+    an 80/20 split; ``is_best`` marks the validation epoch of least loss."""
+    return fit_epochs_holdout(spark, folder)[0]
+
+
+def fit_epochs_holdout(spark: SparkSession, folder: str) -> tuple[DataFrame, TR.Trained]:
+    """The table of ``tune_epochs_holdout`` and the network refitted on all rows for the
+    best epoch count, as model 0 for ``operators.training.predict``."""
     cols = spam_feature_columns(spark, folder)
     d = len(cols)
     rows = holdout_split(spam_labelled(spark, folder, cols), 0.2, SEED, test_name="validation",
@@ -202,8 +212,8 @@ def tune_epochs_holdout(spark: SparkSession, folder: str) -> DataFrame:
     refit_rows = feat.standardize_by_fold(rows.withColumn("fold_id", F.lit(-1)), d, 1).select(
         F.lit(0).alias("model"), F.lit("train").alias("set_name"), "row_id", "features", "label"
     )
-    TR.train(refit_rows, {0: TR.with_epochs(spec, best["epoch"] if best else spec.epochs)}, record=False)
-    return flagged.select(F.col("epoch").cast("int"), "set_name", "loss", "is_best")
+    refit = TR.train(refit_rows, {0: TR.with_epochs(spec, best["epoch"] if best else spec.epochs)}, record=False)
+    return flagged.select(F.col("epoch").cast("int"), "set_name", "loss", "is_best"), refit
 
 
 def tune_depth(spark: SparkSession, folder: str) -> DataFrame:

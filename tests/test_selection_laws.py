@@ -5,7 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from foldwise.operators.ranking import kfold_by_hash
-from foldwise.plans import linear
+from foldwise.operators import training
+from foldwise.plans import linear, networks
 
 
 def test_penalty_scores_explain_the_chosen_penalty(spark):
@@ -27,3 +28,14 @@ def test_labels_of_test_rows_do_not_reach_the_fits(spark):
     before, after = ({r["row_id"]: (r["chosen_c"], r["prediction"]) for r in
                       linear.logistic_cv_predictions(x, 2).where("fold_id = 0").collect()} for x in (folded, turned))
     assert before and before == after
+
+
+def test_tuned_epochs_come_with_a_model_that_predicts(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for fit in (networks.fit_epochs_kfold, networks.fit_epochs_holdout):
+        table, model = fit(spark, folder)
+        assert table.count() in (3, 200)
+        width = model.specs[0].layers[0]
+        rows = spark.range(5).select(F.lit(0).alias("model"), F.col("id").alias("row_id"),
+                                     F.array_repeat(F.col("id") / 5, width).alias("features"))
+        assert all(len(r["output"]) == 1 for r in training.predict(rows, model).collect())
