@@ -11,8 +11,13 @@ A segment with too few n-grams makes a poor key, as many documents share it.  Th
 are therefore spare segments, and such keys are left out as long as the spare ones
 make up for them; a document with more of them is indexed again under another hash.
 
-Documents that share a key form candidate groups.  Within a group, split into blocks
-if it is large, intersections are counted exactly over an inverted list.  Documents
+N-grams that a notable share of all documents contain are left out of the segments,
+or one popular passage would make its documents candidates of each other.  What
+remains of two similar sets differs no more than the whole sets do, so no link is
+lost.  A document with too few other n-grams is indexed by its rarest ones.
+
+Documents that share a key form candidate groups.  A large group is split by set size
+and then into blocks; intersections are counted exactly over an inverted list.  Documents
 with equal sets are one class throughout, so copies are never paired with each other.
 
 Null and blank texts have no n-grams and link with nothing.  A text with fewer words
@@ -36,7 +41,9 @@ from foldwise.session import materialize, ship_package
 ORDER = 0xD6E8FEB86659FD93
 # Hash functions tried before a document is indexed by its single n-grams.
 TRIES = 6
-# Bits of the filter that tells which classes have a candidate.
+# An n-gram is common if about this share of all documents contain it.
+COMMON_SHARE = 1e-4
+# Bits of the filters for common n-grams and for classes that have a candidate.
 FILTER_BITS = 1 << 26
 BITMAP = 1 << 15
 # Classes of a candidate group that one task compares with as many others.
@@ -141,8 +148,24 @@ def segment_keys(grams: np.ndarray, owners: np.ndarray, count: int, plan: tuple,
     return np.concatenate(keys), np.concatenate(of), again
 
 
-def index_keys(sets: list[np.ndarray], bands: Bands) -> tuple[np.ndarray, np.ndarray]:
-    """All index keys of ``sets`` and the position of the set that each belongs to."""
+def in_filter(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether the bit of each id is set."""
+    place = ids.view(np.uint64) % np.uint64(FILTER_BITS)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def rarest(grams: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """So many n-grams, common ones last, that similar sets have one of theirs in common."""
+    order = np.lexsort((mix(grams), common))
+    return grams[order[:len(grams) - -(-len(grams) * percent // 100) + 1]]
+
+
+def index_keys(sets: list[np.ndarray], bands: Bands, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All index keys of ``sets`` and the position of the set that each belongs to.
+
+    ``bits`` is a filter of common n-grams; any filter gives complete results."""
+    common = [in_filter(bits, grams) for grams in sets]
+    rest = [grams[~often] for grams, often in zip(sets, common)]
     members: dict[int, list[int]] = {}
     for i, grams in enumerate(sets):
         for band in bands.wanted(len(grams)) if len(grams) else ():
@@ -151,8 +174,9 @@ def index_keys(sets: list[np.ndarray], bands: Bands) -> tuple[np.ndarray, np.nda
     for band, chosen in members.items():
         plan, chosen = bands.plan(band), np.array(chosen)
         for attempt in range(TRIES + 1 if plan else 0):
-            grams = np.concatenate([sets[i] for i in chosen])
-            owner = np.repeat(np.arange(len(chosen)), [len(sets[i]) for i in chosen])
+            used = [rarest(sets[i], common[i], bands.percent) if attempt == TRIES else rest[i] for i in chosen]
+            grams = np.concatenate(used)
+            owner = np.repeat(np.arange(len(chosen)), [len(x) for x in used])
             salt = (band * (TRIES + 1) + attempt + 1) * ORDER % (1 << 64)
             if attempt == TRIES:
                 keys.append(mix(grams + np.uint64(salt)))
@@ -253,7 +277,49 @@ def components(links: DataFrame) -> DataFrame:
         roots = materialize(both.join(known, "near").groupBy("node").agg(F.min("root").alias("root")))
 
 
-def _candidates(texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _filter(ids: DataFrame) -> np.ndarray:
+    """A bit for each value of the column ``id`` modulo ``FILTER_BITS``: 8 MB for any number of ids."""
+    # A signed remainder equals that of the unsigned number, as 2**64 is a multiple of FILTER_BITS.
+    place = F.pmod(F.col("id"), F.lit(FILTER_BITS))
+    maps = ids.groupBy((place / BITMAP).cast("int").alias("map")).agg(
+        F.bitmap_construct_agg((place % BITMAP).cast("int")).alias("bits")).collect()
+    bits = np.zeros((FILTER_BITS // BITMAP, BITMAP // 8), dtype=np.uint8)
+    for row in maps:
+        bits[row["map"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return bits.reshape(-1)
+
+
+def _common_grams(texts: DataFrame, words: int, documents: int) -> np.ndarray:
+    """A filter of the n-grams that ``COMMON_SHARE`` of all documents contain.
+
+    Each task counts by lossy counting: after every batch, n-grams seen no more than
+    once a batch are forgotten, so its memory does not grow with its documents.
+    """
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, counts, seen = np.array([], dtype=np.uint64), np.array([], dtype=np.int64), 0
+        for number, batch in enumerate(batches):
+            sets = list(shingles(batch.column(0), words))
+            if not sets:
+                continue
+            seen += len(sets)
+            _, first = np.unique(class_ids(sets), return_index=True)
+            fresh, often = np.unique(np.concatenate([sets[i] for i in first]), return_counts=True)
+            known = np.isin(fresh, grams, assume_unique=True)
+            counts[np.searchsorted(grams, fresh[known])] += often[known]
+            new = ~known & (often > 1)
+            grams, counts = np.concatenate([grams, fresh[new]]), np.concatenate([counts, often[new] + number])
+            order = np.argsort(grams)
+            order = order[counts[order] > number + 1]
+            grams, counts = grams[order], counts[order]
+        often = counts >= COMMON_SHARE * seen
+        yield pa.RecordBatch.from_arrays([pa.array(grams[often].view(np.int64)), pa.array(counts[often])],
+                                         names=["id", "documents"])
+
+    counted = texts.mapInArrow(tally, "id long, documents long").groupBy("id").agg(F.sum("documents").alias("n"))
+    return _filter(counted.where(F.col("n") >= COMMON_SHARE * documents))
+
+
+def _candidates(texts: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
     """Pairs of classes (a, b) that connect all classes with a common index key."""
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -262,7 +328,7 @@ def _candidates(texts: DataFrame, words: int, percent: int) -> DataFrame:
         for batch in batches:
             sets = list(shingles(batch.column(0), words))
             classes, first = np.unique(class_ids(sets), return_index=True) if sets else (np.array([]), [])
-            keys, owners = index_keys([sets[i] for i in first], bands)
+            keys, owners = index_keys([sets[i] for i in first], bands, common)
             if not len(keys):
                 continue
             keys, owners, pairs = shared_keys(keys, classes[owners])
@@ -288,38 +354,38 @@ def _candidates(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return indexed.groupBy("bucket").applyInArrow(match, "a long, b long").distinct()
 
 
-def _class_filter(groups: DataFrame) -> np.ndarray:
-    """A bit for each class of ``groups`` modulo ``FILTER_BITS``: 8 MB for any number of classes."""
-    place = F.pmod(F.col("node"), F.lit(FILTER_BITS))
-    maps = groups.groupBy((place / BITMAP).cast("int").alias("map")).agg(
-        F.bitmap_construct_agg((place % BITMAP).cast("int")).alias("bits")).collect()
-    bits = np.zeros((FILTER_BITS // BITMAP, BITMAP // 8), dtype=np.uint8)
-    for row in maps:
-        bits[row["map"]] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return bits.reshape(-1)
-
-
 def _links(texts: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of similar classes that connect all linked classes of each candidate group."""
+    """Pairs (a, b) of similar classes that connect all linked classes of each candidate group.
+
+    ``groups`` has the columns node, root and n_shingles."""
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = _class_filter(groups)
+    bits = _filter(groups.select(F.col("node").alias("id")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingles(batch.column(0), words))
             classes, first = np.unique(class_ids(sets), return_index=True) if sets else (np.array([], np.int64), [])
-            place = classes % FILTER_BITS
-            chosen = np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+            chosen = np.flatnonzero(in_filter(bits, classes))
             yield pa.RecordBatch.from_arrays([pa.array(classes[chosen], type=pa.int64()), pa.array(
                 [sets[first[i]].tobytes() for i in chosen], type=pa.binary())], names=["node", "grams"])
 
-    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    # A large group is split by size into powers of two.  A set also joins the next part
+    # if it can be similar to sets there.
+    sizes = groups.groupBy("root").agg((F.count("*") > BLOCK).alias("large"))
+    power = lambda size: F.length(F.bin(size))
+    parts = F.when(F.col("large"), F.sequence(power(F.col("n_shingles")), power(
+        F.floor(F.col("n_shingles") * 100 / percent)))).otherwise(F.array(F.lit(0)))
+    split = groups.join(sizes, "root").select("node", "root", F.explode(parts).alias("part"))
+    blocks = split.groupBy("root", "part").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    split = split.join(blocks, ["root", "part"]).groupBy("node").agg(
+        F.collect_list(F.struct("root", "part", "blocks")).alias("places"))
     sets = texts.mapInArrow(read, "node long, grams binary").dropDuplicates(["node"])
-    placed = sets.join(groups.join(sizes, "root"), "node").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
-    # A large group is compared block by block; small groups share a task.
+    placed = sets.join(split, "node").select("node", "grams", F.explode("places").alias("place")).select(
+        "node", "grams", "place.*").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    # A part of several blocks is compared block by block; small parts share a task.
     paired = placed.select(
-        "node", "grams", "own", F.when(F.col("blocks") > 1, F.col("root")).otherwise(
-            F.pmod(F.xxhash64("root"), F.lit(tasks))).alias("task"), (F.col("blocks") > 1).alias("large"),
+        "node", "grams", "own", F.when(F.col("blocks") > 1, F.xxhash64("root", "part")).otherwise(
+            F.pmod(F.xxhash64("root", "part"), F.lit(tasks))).alias("task"), (F.col("blocks") > 1).alias("large"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
     paired = paired.select("node", "grams", "own", "task", "large", F.least("own", "other").alias("low"),
                            F.greatest("own", "other").alias("high"))
@@ -352,7 +418,9 @@ def similar_documents(docs: DataFrame, words: int, percent: int, key: str = "doc
     kind = docs.schema[key].dataType.simpleString()
     known = materialize(docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).mapInArrow(
         describe, f"key {kind}, n_shingles long, node long"))
-    groups = components(_candidates(texts, words, percent))
+    common = _common_grams(texts, words, known.count())
+    groups = components(_candidates(texts, words, percent, common)).join(
+        known.select("node", "n_shingles").distinct(), "node")
     roots = components(_links(texts, groups, words, percent))
     classes = known.where("node is not null").groupBy("node").agg(F.min("key").alias("least")).join(
         roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
