@@ -17,7 +17,7 @@ import pyarrow as pa
 BLANKS = [32, 9, 10, 11, 12, 13]
 BASE = 0x9E3779B97F4A7C15
 # Bytes of text that are hashed at once; a longer text is taken whole.
-SLICE = 4 << 20
+SLICE = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
