@@ -3,7 +3,7 @@ set, algorithm and fold, fold means and result tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions import exprs as X
@@ -183,6 +183,24 @@ GROUP BY ALL
 """
 
 
+def class_confusion(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each model predicts which class for rows of each label, over all
+    folds; rows without a usable score have a null prediction."""
+    rows = classification_rows(spark, folder).filter(~F.isnan("label"))
+    truth = ["data_set", "algorithm", "label"]
+    counts = rows.groupBy(*truth, "prediction").agg(F.count(F.lit(1)).alias("n_rows"))
+    return counts.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy(*truth)))
+
+
+CLASS_CONFUSION_SQL = f"""
+WITH counts AS (
+  SELECT data_set, algorithm, label, {PREDICTION_SQL} AS prediction, count(*) AS n_rows
+  FROM model_scores WHERE task IN ('binary', 'multiclass') AND label IS NOT NULL AND NOT isnan(label)
+  GROUP BY ALL)
+SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY data_set, algorithm, label) AS share FROM counts
+"""
+
+
 def predict_binary(spark: SparkSession, folder: str) -> DataFrame:
     """Probability and 0/1 class of every binary score (strict 0.5 threshold)."""
     s = F.col("score")
