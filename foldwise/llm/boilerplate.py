@@ -1,14 +1,17 @@
 """Site-relative line deduplication.
 
-A line that stands on a large share of a site's pages is furniture (menus,
-footers, notices), however rare it is elsewhere.  For each site the pages that
-contain a line are counted and divided by the site's pages; lines above the
-limit are removed from all pages of that site.
+A line that many different pages of a site repeat is furniture (menus, footers,
+notices), however rare it is elsewhere.  For each site the pages that contain a
+line are counted and divided by the site's pages; lines above the limit are
+removed from all pages of that site.
+
+A few percent of a large site are enough.  A line also needs ``min_pages`` pages,
+or all pages of a site that has fewer, but never less than two.
 
 Lines are compared without surrounding blanks; blank lines are never counted or
-removed.  Null texts stay null, null sites form one site, and repeated rows
-count as pages of their own.  A line needs at least ``min_pages`` pages, as a
-share says nothing about a site of one or two pages.
+removed.  Null texts stay null and null sites form one site.  Pages with the same
+lines count once, or every line of a page with many copies would be furniture and
+its text would be lost; pages without lines do not count.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_SHARE = 0.2
+MAX_SHARE = 0.02
 MIN_PAGES = 5
 BLANKS = " \t\n\x0b\f\r"
 
@@ -46,16 +49,19 @@ def frequent_lines(pages: DataFrame, max_share: float = MAX_SHARE, min_pages: in
     """
     keys = F.array_distinct(F.transform(F.filter(
         F.split("text", "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != ""), _key))
+    unique = pages.select("site", keys.alias("keys")).where(F.size("keys") > 0).withColumn(
+        "page", F.xxhash64("keys")).dropDuplicates(["site", "page"])
     # A page's own count travels as one more key, so that the pages are read once.
-    every = pages.select("site", F.explode(F.concat(F.array(F.lit(None).cast("long")), F.coalesce(
-        keys, F.array().cast("array<long>")))).alias("line"))
+    every = unique.select("site", F.explode(F.concat(F.array(F.lit(None).cast("long")), "keys")).alias("line"))
     counts = every.groupBy("site", "line").agg(F.count("*").alias("pages")).where(
-        F.col("line").isNull() | (F.col("pages") >= min_pages))
+        F.col("line").isNull() | (F.col("pages") >= 2))
     total = F.max(F.when(F.col("line").isNull(), F.col("pages")))
     lines = F.collect_list(F.when(F.col("line").isNotNull(), F.struct("line", "pages")))
     sites = counts.groupBy("site").agg(total.alias("total"), lines.alias("lines"))
-    return sites.select("site", F.transform(
-        F.filter("lines", lambda x: x.pages > max_share * F.col("total")), lambda x: x.line).alias("boilerplate"))
+    least = F.greatest(F.lit(2), F.least("total", F.lit(min_pages)))
+    return sites.select("site", F.transform(F.filter(
+        "lines", lambda x: (x.pages > max_share * F.col("total")) & (x.pages >= least)), lambda x: x.line)
+        .alias("boilerplate"))
 
 
 def remove_frequent_lines(pages: DataFrame, text: str, site: str | Column, max_share: float = MAX_SHARE,

@@ -34,3 +34,15 @@ def test_pipeline_stages(spark, small, scratch):
     assert counts[0] > counts[1] == counts[2] >= counts[3] == counts[4] > 0
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, small)
     assert packed.select("doc_id").distinct().count() == counts[-1]
+
+
+def test_line_stage_cuts_long_passages_spread_over_sources(spark):
+    # made-up passages for the test
+    passage, rare = (" ".join(f"{name}{i}" for i in range(52)) for name in ("shared", "rare"))
+    rows = [(i, f"own text {i}" + (f"\n{passage}" if i // 4 % 20 == 0 else "") + (f"\n{rare}" if i // 4 % 100 == 1 else ""),
+             f"s{i % 4}", 0) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    got = {r["doc_id"]: r for r in corpus_pipeline.cut_boilerplate(spark, docs, "").collect()}
+    assert len(got) == 800 and all(r["n_chars"] == len(r["text"]) for r in got.values())
+    assert not any(passage in r["text"] for r in got.values())  # on 5 percent of each source
+    assert sum(rare in r["text"] for r in got.values()) == 8  # on 1 percent of each source
