@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.session import materialize
+
 MAX_SHARE = 0.02
 MIN_PAGES = 5
 BLANKS = " \t\n\x0b\f\r"
@@ -44,8 +46,9 @@ def frequent_lines(pages: DataFrame, max_share: float = MAX_SHARE, min_pages: in
     """From (site, text): each site with the keys of its boilerplate lines.
 
     A page names each of its lines once and counts are combined before they are
-    shuffled.  A site keeps at most (lines per page / ``max_share``) keys, since
-    every key takes up that share of its pages.
+    shuffled.  Lines are collected after the limit is applied, so a site gathers at
+    most (lines per page / ``max_share``) keys, since every key takes up that share
+    of its pages.
     """
     keys = F.array_distinct(F.transform(F.filter(
         F.split("text", "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != ""), _key))
@@ -55,13 +58,12 @@ def frequent_lines(pages: DataFrame, max_share: float = MAX_SHARE, min_pages: in
     every = unique.select("site", F.explode(F.concat(F.array(F.lit(None).cast("long")), "keys")).alias("line"))
     counts = every.groupBy("site", "line").agg(F.count("*").alias("pages")).where(
         F.col("line").isNull() | (F.col("pages") >= 2))
-    total = F.max(F.when(F.col("line").isNull(), F.col("pages")))
-    lines = F.collect_list(F.when(F.col("line").isNotNull(), F.struct("line", "pages")))
-    sites = counts.groupBy("site").agg(total.alias("total"), lines.alias("lines"))
+    counts = materialize(counts)
+    totals = counts.where(F.col("line").isNull()).select(F.col("site").alias("total_site"), F.col("pages").alias("total"))
     least = F.greatest(F.lit(2), F.least("total", F.lit(min_pages)))
-    return sites.select("site", F.transform(F.filter(
-        "lines", lambda x: (x.pages > max_share * F.col("total")) & (x.pages >= least)), lambda x: x.line)
-        .alias("boilerplate"))
+    found = counts.where(F.col("line").isNotNull()).join(totals, F.col("site").eqNullSafe(F.col("total_site"))).where(
+        (F.col("pages") > max_share * F.col("total")) & (F.col("pages") >= least))
+    return found.groupBy("site").agg(F.collect_list("line").alias("boilerplate"))
 
 
 def remove_frequent_lines(pages: DataFrame, text: str, site: str | Column, max_share: float = MAX_SHARE,
@@ -70,7 +72,7 @@ def remove_frequent_lines(pages: DataFrame, text: str, site: str | Column, max_s
     rows are unchanged.  ``removed`` names a column for the number of lines cut."""
     group = F.col(f"`{site}`") if isinstance(site, str) else site
     found = frequent_lines(pages.select(group.alias("site"), F.col(f"`{text}`").alias("text")), max_share, min_pages)
-    found = found.where(F.size("boilerplate") > 0).withColumnRenamed("site", "found_site")
+    found = found.withColumnRenamed("site", "found_site")
     rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("row"), group.alias("site"))
     joined = rows.join(found, F.col("site").eqNullSafe(F.col("found_site")), "left")
     kept = F.filter(F.split(F.col(f"row.`{text}`"), "\n"), lambda x: ~F.array_contains(F.col("boilerplate"), _key(x)))
