@@ -5,6 +5,8 @@ hexadecimal strings.  Further strings are judged by novelty: a candidate near a
 sensitive word is compressed together with the text around it, by zstandard
 primed with a dictionary of common identifiers.  Names and words cost few bytes
 beyond their surroundings; generated credentials cost nearly their entropy.
+A long word that is new to its surroundings also costs much there, so candidates
+without digits must be long in a second code too, which spells common words cheaply.
 
 A null text is an empty one and holds nothing.  Spans count code points, the end
 excluded, and texts are read whole.
@@ -12,7 +14,9 @@ excluded, and texts are read whole.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -40,6 +44,9 @@ SENSITIVE = re.compile(
 REACH, AROUND = 48, 256
 # Compressed bytes that each character must add: random base-16 text needs 0.5.
 NOVELTY = 0.45
+# Bits a character that candidates without digits must cost by their letter pairs:
+# words and names need about 4, random letters over 6.
+SPELLED = 5.3
 
 IDENTIFIERS = (
     "import from return function class public private static const string number boolean integer value values "
@@ -49,9 +56,58 @@ IDENTIFIERS = (
     "example.com github.com version package dependencies install license copyright description author name title "
     "created_at updated_at timestamp datetime 2023-01-01T00:00:00 0123456789 abcdefghijklmnopqrstuvwxyz "
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ get set put post delete update select insert where order limit")
+# Words whose letter pairs stand for those of common languages and of program text.
+SPELLING = (
+    "the of and to in is that for it as was with be by on not he his but at are this have from or had an they which "
+    "one you were all her she there would their we him been has when who will no more if out so said what up its "
+    "about than into them can only other time new some could these two may first then do any like my now over such "
+    "our man me even most made after also did many off before must well back through years where much your way down "
+    "should because long each just those people how too little state good very make world still own see men work here "
+    "get both between life being under never day same another know while last might us great old year come since "
+    "against go came right used take three information international development management organization "
+    "administration communication responsibility application configuration authentication authorization environment "
+    "relationship understanding characteristic representation implementation requirements specification "
+    "transformation approximately particularly unfortunately nevertheless simultaneously recommendation documentation "
+    "acknowledgement independent comprehensive productive proportion interdisciplinary psychological philosophical "
+    "technological electromagnetic photographer experimental establishment government request response session token "
+    "secret password credential private public access key provider factory manager service client server handler "
+    "context default connection database settings value object function method property attribute parameter argument "
+    "index length array string number boolean integer double buffer stream reader writer parser builder controller "
+    "repository exception error message event listener callback thread process system file path directory output "
+    "input format version update delete insert select create remove append replace check validate initialize register "
+    "execute schedule expire refresh cookie header body query filter sort group join merge split batch partition "
+    "window column table schema frame der die und den von zu das mit sich des auf für ist im dem nicht ein eine als "
+    "auch es an werden aus er hat dass sie nach wird bei einer um am sind noch wie einem über einen so zum war haben "
+    "nur oder aber vor zur bis mehr durch man sein wurde gesellschaft versicherung bundes ausbildung geschwindigkeit "
+    "rechtsschutz verwaltung wissenschaft entwicklung möglichkeit le la les de des et en un une du que est pour qui "
+    "dans par plus pas au sur ne se ce il sont avec son mais comme ou elle leur nous vous tout fait être deux même "
+    "aussi développement gouvernement établissement administration constitutionnellement el los las que por con para "
+    "una su al lo como más pero sus ya este sí porque esta entre cuando muy sin sobre también hasta hay donde quien "
+    "desde todo durante responsabilidad desarrollo información ")
 _COMPRESSOR = None
 
 
+def _letters(text: str) -> str:
+    """``text`` in lower case with one blank around each word; capitals begin words."""
+    return re.sub(r"[^a-z]+", " ", f" {re.sub(r'(?<=[a-z])(?=[A-Z])', ' ', text)} ".lower())
+
+
+def _pair_bits() -> dict[tuple[str, str], float]:
+    known = _letters(SPELLING)
+    pairs, firsts = Counter(zip(known, known[1:])), Counter(known[:-1])
+    signs = " abcdefghijklmnopqrstuvwxyz"
+    return {(a, b): -math.log2((pairs[a, b] + 0.3) / (firsts[a] + 0.3 * len(signs))) for a in signs for b in signs}
+
+
+PAIR_BITS = _pair_bits()
+
+
+def spelled_bits(candidate: str) -> float:
+    """Length of ``candidate`` in a code for the letter pairs of common words."""
+    letters = _letters(candidate)
+    return sum(map(PAIR_BITS.__getitem__, zip(letters, letters[1:])))
+
+
 def added_bytes(before: str, candidate: str, after: str) -> int:
     """Compressed size that ``candidate`` adds to the text around it."""
     global _COMPRESSOR
@@ -78,11 +134,12 @@ def novel_spans(text: str, known: list[tuple[str, int, int]]) -> list[tuple[str,
     found = []
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        # Generated strings of this length practically always hold a digit; words do not.
-        if m[0].isalpha() or not any(c.isdigit() for c in m[0]) or not SENSITIVE.search(text, max(0, start - REACH), start):
+        if not SENSITIVE.search(text, max(0, start - REACH), start):
             continue
         if any(a < end and start < b for _, a, b in known):
             continue
+        if not any(c.isdigit() for c in m[0]) and spelled_bits(m[0]) < SPELLED * (end - start):
+            continue
         if added_bytes(text[max(0, start - AROUND):start], m[0], text[end:end + AROUND]) >= NOVELTY * (end - start):
             found.append(("novel", start, end))
     return found
