@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from foldwise.operators import features as feat
 from foldwise.operators import training as TR
+from foldwise.operators.affine import train_regressors
 from foldwise.operators.baselines import featureless_class_by_fold
 from foldwise.operators.networks import NetSpec
 from foldwise.operators.ranking import kfold_by_hash
@@ -94,7 +95,7 @@ def mlp_with_optimizer(spark: SparkSession, folder: str) -> DataFrame:
 
 def regression_predictions(scaled: DataFrame, specs: dict) -> DataFrame:
     rows = materialize(fold_models(scaled))
-    trained = TR.train(rows.filter(F.col("set_name") == "train"), specs, record=False)
+    trained = train_regressors(rows.filter(F.col("set_name") == "train"), specs, record=False)
     test = rows.filter(F.col("set_name") == "test")
     out = TR.predict(test, trained).join(test.select("model", "row_id", "label"), ["model", "row_id"])
     return out.select(F.col("model").alias("fold_id"), "row_id", "label", F.col("output")[0].alias("prediction"))

@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from foldwise.operators import affine
 from foldwise.operators import networks as N
 from foldwise.operators import training as TR
 
@@ -92,3 +93,29 @@ def test_settings_share_rows_by_data_key(spark):
         for a, b in zip(trained.params[m], params):
             assert np.allclose(a, b, atol=1e-12)
     assert trained.history.count() == 4
+
+
+def test_linear_regression_descends_over_all_rows(spark, monkeypatch):
+    # made-up data for the test
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(437, 3))
+    y = x @ [1.0, -2.0, 0.5] + rng.normal(size=437)
+    rows = spark.createDataFrame([(0, "train" if i < 333 else "validation", i, x[i].tolist(), float(y[i]))
+                                  for i in range(437)],
+                                 "model int, set_name string, row_id long, features array<double>, label double")
+    spec = N.NetSpec(layers=(3, 1), loss="mse", lr=0.01, batch_size=10, epochs=4, seed=3)
+    for block_rows in (1_000, 50):
+        monkeypatch.setattr(affine, "BLOCK_ROWS", block_rows)
+        trained = affine.train_regressors(rows.repartition(3), {0: spec})
+        count = -(-333 // block_rows)
+        blocks = {r["row_id"]: r["b"] for r in rows.selectExpr("row_id", f"pmod(xxhash64(row_id), {count}) b").collect()}
+        members = [np.array([i for i in range(333) if blocks[i] == b]) for b in range(count)]
+        params, losses = N.init_params(spec), {}
+        for epoch in range(1, 5):
+            for ids in members:
+                N.run_epochs(spec, params, N.init_state(spec, params), x[ids], y[ids], ids, epoch, 1)
+            for name, part in (("train", slice(0, 333)), ("validation", slice(333, None))):
+                losses[epoch, name] = N.loss_value(spec, N.forward(spec, params, x[part]), y[part])
+        assert all(np.allclose(a, b, atol=1e-12) for a, b in zip(trained.params[0], params))
+        got = {(r["epoch"], r["set_name"]): r["loss"] for r in trained.history.collect()}
+        assert got.keys() == losses.keys() and all(np.isclose(got[k], losses[k]) for k in losses)
