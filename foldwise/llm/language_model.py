@@ -1,17 +1,14 @@
-"""Scoring text by a weighted backoff automaton over word n-grams.
+"""Scoring text by smoothed word bigrams.
 
-States are the words seen in training; the root stands for no context.  A state has an
-arc for each word that followed it in training, weighted by the smoothed bigram
-probability, and a failure arc to the root, weighted by what smoothing leaves for unseen
-words.  A text is read once from left to right, the state passing from each token to the
-next, while the log-probabilities of the arcs taken are added up.
+A token costs its smoothed probability after the word before it, which backs off to that
+of the token alone; the first token of a text has no context.  The scores are those of a
+backoff automaton with one word of context, but no states or failure arcs are built:
+each token's counts are looked up, so all tokens of a block are scored together.
 
-The automaton of a whole corpus fits no task, and no task needs it: a block of documents
-only visits states and arcs made of its own n-grams.  Each block lists its distinct
-n-grams with their counts in its training documents; lists are added up by ranges of
-n-gram hashes; each block gets back the totals of what it listed and builds its part of
-the automaton.  As the state after a token is that token's own, all steps of a block are
-evaluated together.
+The counts of a whole corpus fit no task, and no task needs them: a block of documents
+only needs those of its own n-grams.  Each block lists its distinct n-grams with their
+counts in its training documents; lists are added up by ranges of n-gram hashes; each
+block gets back the totals of what it listed.
 
 Null and blank texts hold only the end token.  Repeated rows count as often as they occur.
 """
@@ -30,7 +27,7 @@ END = 0x5851F42D4C957F2D
 PAIR = 0xD6E8FEB86659FD93
 # Added to every count of a single token.
 ADDED = 0.1
-# Share of a bigram's own frequency in its smoothed probability; the failure arc has the
+# Share of a bigram's own frequency in its smoothed probability; the token alone has the
 # rest.  A context seen once says less than a frequent one, hence the constant.
 TRUST, DOUBT = 0.6, 1.0
 
