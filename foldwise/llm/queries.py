@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm import (
-    boilerplate, bpe, credentials, exact_search, language_model, packing, quality, sharding, similarity, token_counts,
+    boilerplate, bpe, centroids, credentials, exact_search, language_model, languages, packing, quality, repetition,
+    sharding, similarity, token_counts,
 )
 from foldwise.session import job_dir
 
@@ -90,3 +91,34 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by 85 percent or more common four-word shingles."""
     return similarity.similar_documents(_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Number of repeating stretches of every document, the longest of them, and digests of
+    all stretches and of the words left without the repeats."""
+    found = repetition.collapse_repeats(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256)
+        .alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labels of two thirds of them."""
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1).alias("held_out"))
+    model = languages.learn_languages(docs.where(~F.col("held_out")))
+    return languages.predict_languages(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 16 centroids of every embedding, after three rounds."""
+    found = centroids.cluster_vectors(_table(spark, folder, "embeddings"), clusters=16, rounds=3, size=64, scale=64)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
