@@ -119,3 +119,58 @@ def test_linear_regression_descends_over_all_rows(spark, monkeypatch):
         assert all(np.allclose(a, b, atol=1e-12) for a, b in zip(trained.params[0], params))
         got = {(r["epoch"], r["set_name"]): r["loss"] for r in trained.history.collect()}
         assert got.keys() == losses.keys() and all(np.isclose(got[k], losses[k]) for k in losses)
+
+
+def small_rows(spark, rng, n, held_out):
+    # made-up data for the test
+    x = rng.normal(size=(n, 3))
+    y = x @ [1.0, -2.0, 0.5] + np.abs(x[:, 0])
+    rows = spark.createDataFrame([(0, "validation" if i >= n - held_out else "train", i, x[i].tolist(), float(y[i]))
+                                  for i in range(n)],
+                                 "model int, set_name string, row_id long, features array<double>, label double")
+    return x, y, rows
+
+
+def test_losses_cover_all_rows_whatever_is_fitted(spark, monkeypatch):
+    monkeypatch.setattr(TR, "SCORED_ROWS", 70)
+    monkeypatch.setattr(TR, "SCORED_WEIGHTS", 300)
+    x, y, rows = small_rows(spark, np.random.default_rng(7), 300, 120)
+    spec = N.NetSpec(layers=(3, 4, 1), loss="mse", lr=0.02, batch_size=8, epochs=3, seed=9)
+    specs = {4: spec, 5: TR.with_epochs(spec, 2)}
+    trained = TR.train(rows, specs, fit_rows=60, data_of={4: 0, 5: 0})
+    chosen = TR.bounded_rows(rows.where("set_name = 'train'"), ["model"], "row_id", 60).select("row_id").collect()
+    ids = np.array(sorted(r["row_id"] for r in chosen))
+    assert 30 < len(ids) < 100
+    params, expected = N.init_params(spec), {}
+    for epoch in (1, 2, 3):
+        N.run_epochs(spec, params, N.init_state(spec, params), x[ids], y[ids], ids, epoch, 1)
+        for name, part in (("train", slice(0, 180)), ("validation", slice(180, None))):
+            loss = N.loss_value(spec, N.forward(spec, params, x[part]), y[part])
+            expected |= {(m, epoch, name): loss for m in specs if epoch <= specs[m].epochs}
+    got = {(r["model"], r["epoch"], r["set_name"]): r["loss"] for r in trained.history.collect()}
+    assert got.keys() == expected.keys() and all(np.isclose(got[k], expected[k]) for k in got)
+
+
+def test_regressions_descend_over_all_rows(spark, monkeypatch):
+    x, y, rows = small_rows(spark, np.random.default_rng(8), 200, 0)
+    spec = N.NetSpec(layers=(3, 6, 1), loss="mse", lr=0.02, batch_size=8, epochs=12, seed=3)
+    ids = np.arange(200)
+    single = N.init_params(spec)
+    N.run_epochs(spec, single, N.init_state(spec, single), x, y, ids, 1, 12)
+    one_block = TR.train(rows, {0: spec}, record=False, all_rows=True).params[0]
+    assert all(np.allclose(a, b, atol=1e-12) for a, b in zip(one_block, single))
+    # four blocks, averaged in each round by their number of rows
+    blocks = {r["row_id"]: r["b"] for r in rows.selectExpr("row_id", "pmod(xxhash64(row_id), 4) b").collect()}
+    members = [np.array([i for i in ids if blocks[i] == b]) for b in range(4)]
+    mean = N.flatten(N.init_params(spec))
+    monkeypatch.setattr(TR, "ROUNDS", 3)
+    for first in (1, 5, 9):
+        ends = []
+        for own in members:
+            params = N.unflatten(spec, mean)
+            N.run_epochs(spec, params, N.init_state(spec, params), x[own], y[own], own, first, 4)
+            ends.append(N.flatten(params))
+        mean = np.average(ends, axis=0, weights=[len(own) for own in members])
+    several = TR.train(rows.repartition(3), {0: spec}, record=True, fit_rows=50, all_rows=True)
+    assert np.allclose(N.flatten(several.params[0]), mean, atol=1e-12)
+    assert several.history.count() == 12
