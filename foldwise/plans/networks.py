@@ -8,24 +8,49 @@ are scored after training and never reach a fit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.operators import features as feat
 from foldwise.operators import training as TR
 from foldwise.operators.affine import train_regressors
 from foldwise.operators.baselines import featureless_class_by_fold
+from foldwise.operators.grids import BinaryNetworks, Family, FittedFamily, NeighborMeans, NeighborVotes, search_grid
 from foldwise.operators.networks import NetSpec
 from foldwise.operators.ranking import kfold_by_hash
 from foldwise.operators.selection import best_epoch, best_flag
 from foldwise.operators.splits import holdout_split
-from foldwise.plans.datasets import airfoil_labelled, digits_labelled, spam_feature_columns, spam_labelled
+from foldwise.plans.datasets import (
+    SPAM_ROWS_SQL, airfoil_labelled, digits_labelled, distance_sql, fold_sql, spam_feature_columns, spam_labelled,
+)
+from foldwise.plans.neighbors import WEIGHTED_SQL
 from foldwise.session import materialize
 from foldwise.sources.tables import read_table
 
 SEED = 42
 
 
+OPTIMIZER_STEPS = 50
+
+
+def optimizer_spec(setting: Row, d: int, fold: int) -> NetSpec:
+    """A full-batch d-100-100-1 network with a stored optimiser setting."""
+    return NetSpec(layers=(d, 100, 100, 1), loss="bce", optimizer="adam" if setting["opt_name"] == "adam" else "sgd",
+                   lr=setting["lr"], momentum=setting["momentum"] or 0.0, beta1=setting["beta1"] or 0.9,
+                   beta2=setting["beta2"] or 0.999, batch_size=None, epochs=OPTIMIZER_STEPS, seed=SEED + fold)
+
+
+def depth_spec(setting: Row, d: int, fold: int) -> NetSpec:
+    """The width-10 network with a stored number of hidden layers."""
+    return fixed_width_spec(d, setting["hidden_layers"], SEED + fold, lr=setting["lr"],
+                            batch_size=setting["batch_size"], epochs=setting["max_epochs"])
+
+
+def budget_spec(setting: Row, d: int, fold: int) -> NetSpec:
+    """The network of ``mlp_binary`` with a stored number of epochs."""
+    return mlp_spec(d, SEED + fold, epochs=setting["max_epochs"])
+
+
 def spam_folds(spark: SparkSession, folder: str, k: int = 3) -> tuple[DataFrame, int]:
     cols = spam_feature_columns(spark, folder)
     return materialize(kfold_by_hash(spam_labelled(spark, folder, cols), "row_id", k, SEED)), len(cols)
@@ -93,6 +118,16 @@ def mlp_with_optimizer(spark: SparkSession, folder: str) -> DataFrame:
     return binary_predictions(scaled, specs)
 
 
+# Who fits the settings of each family of the stored grid.
+GRID_FAMILIES: dict[str, Family] = {
+    "knn_classifier": NeighborVotes(),
+    "knn_regressor": NeighborMeans(),
+    "optimizer": BinaryNetworks(optimizer_spec, ["opt_name", "lr"]),
+    "depth": BinaryNetworks(depth_spec, ["hidden_layers", "max_epochs", "batch_size", "lr"]),
+    "epoch_budget": BinaryNetworks(budget_spec, ["max_epochs"]),
+}
+
+
 def regression_predictions(scaled: DataFrame, specs: dict) -> DataFrame:
     rows = materialize(fold_models(scaled))
     trained = train_regressors(rows.filter(F.col("set_name") == "train"), specs, record=False)
@@ -165,6 +200,15 @@ def tune_epoch_budget(spark: SparkSession, folder: str) -> DataFrame:
     return out.withColumn("is_best", best_flag("score", [], ["max_epochs", "param_id"]))
 
 
+def epochs_of_least_loss(folded: DataFrame, d: int, epochs: int = 30) -> tuple[DataFrame, int]:
+    """The epoch of least validation loss of each of 3 folds (``model, best_epoch, best_loss``)
+    and their mean, rounded half to even, for the network of ``mlp_binary``."""
+    scaled = feat.standardize_by_fold(folded, d, 3)
+    hist = _validation_history(scaled, {f: mlp_spec(d, SEED + f, epochs=epochs) for f in range(3)})
+    best = best_epoch(hist.filter(F.col("set_name") == "validation"), ["model"]).persist()
+    return best, int(best.agg(F.bround(F.avg("best_epoch"), 0)).first()[0])
+
+
 def tune_epochs_kfold(spark: SparkSession, folder: str) -> DataFrame:
     """Best validation epoch of each fold (30 epochs) and the refit epoch
     count: their mean rounded half to even."""
@@ -175,10 +219,7 @@ def fit_epochs_kfold(spark: SparkSession, folder: str) -> tuple[DataFrame, TR.Tr
     """The table of ``tune_epochs_kfold`` and the network refitted on all rows from
     fresh weights, as model 0 for ``operators.training.predict``."""
     folded, d = spam_folds(spark, folder)
-    scaled = feat.standardize_by_fold(folded, d, 3)
-    hist = _validation_history(scaled, {f: mlp_spec(d, SEED + f, epochs=30) for f in range(3)})
-    best = best_epoch(hist.filter(F.col("set_name") == "validation"), ["model"]).persist()
-    chosen = int(best.agg(F.bround(F.avg("best_epoch"), 0)).first()[0])
+    best, chosen = epochs_of_least_loss(folded, d)
     all_rows = feat.standardize_by_fold(folded.withColumn("fold_id", F.lit(-1)), d, 1).select(
         F.lit(0).alias("model"), F.lit("train").alias("set_name"), "row_id", "features", "label"
     )
@@ -230,8 +271,7 @@ def tune_depth(spark: SparkSession, folder: str) -> DataFrame:
         for f in range(2):
             m = len(keys)
             keys[m] = (g["param_id"], g["hidden_layers"], f)
-            specs[m] = fixed_width_spec(d, g["hidden_layers"], SEED + f, lr=g["lr"], batch_size=g["batch_size"],
-                                        epochs=g["max_epochs"])
+            specs[m] = depth_spec(g, d, f)
     rows = fold_models(scaled, "train", "validation")
     hist = TR.train(rows, specs, record=True, data_of={m: k[2] for m, k in keys.items()}).history
     last = {m: s.epochs for m, s in specs.items()}
@@ -259,14 +299,11 @@ def tune_optimizer(spark: SparkSession, folder: str) -> DataFrame:
         for f in range(3):
             m = len(keys)
             keys[m] = (g["param_id"], f)
-            opt = "adam" if g["opt_name"] == "adam" else "sgd"
-            specs[m] = NetSpec(layers=(d, 100, 100, 1), loss="bce", optimizer=opt, lr=g["lr"],
-                               momentum=g["momentum"] or 0.0, beta1=g["beta1"] or 0.9, beta2=g["beta2"] or 0.999,
-                               batch_size=None, epochs=50, seed=SEED + f)
+            specs[m] = optimizer_spec(g, d, f)
             pieces.append((m, f))
     hist = TR.train(base, specs, record=True, data_of=dict(pieces)).history
     key_df = spark.createDataFrame([(m, p, f) for m, (p, f) in keys.items()], "model int, param_id int, fold int")
-    final = hist.filter((F.col("set_name") == "validation") & (F.col("epoch") == 50)).join(
+    final = hist.filter((F.col("set_name") == "validation") & (F.col("epoch") == OPTIMIZER_STEPS)).join(
         F.broadcast(key_df), "model")
     scores = final.groupBy("param_id").agg(F.avg("loss").alias("mean_validation_loss"))
     out = grid.join(scores, "param_id", "left").select("param_id", "opt_name", "lr", "momentum", "beta1", "beta2",
@@ -274,6 +311,52 @@ def tune_optimizer(spark: SparkSession, folder: str) -> DataFrame:
     return out.withColumn("is_best", best_flag("mean_validation_loss", [], ["param_id"]))
 
 
+def grid_search_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Spam accuracy of every setting of the stored grid, whatever kind of model it belongs to,
+    on 3 folds; ``is_best`` marks each kind's best setting."""
+    return fit_stored_grid(spark, folder)[0]
+
+
+def fit_stored_grid(spark: SparkSession, folder: str,
+                    families: dict[str, Family] = GRID_FAMILIES) -> tuple[DataFrame, dict[str, FittedFamily]]:
+    """The table of ``grid_search_report`` and, by family, its best setting refitted on all
+    rows as fold 0."""
+    folded, d = spam_folds(spark, folder)
+    whole = feat.standardize_by_fold(folded.withColumn("fold_id", F.lit(-1)), d, 1)
+    report, models = search_grid(feat.standardize_by_fold(folded, d, 3), whole,
+                                 read_table(spark, folder, "param_settings"), families)
+    return report.select("param_id", "family", F.col("fold_id").alias("validation_fold"), "accuracy", "is_best"), models
+
+
+# What grid_search_report finds for neighbour settings.
+NEIGHBOR_GRID_SQL = f"""
+WITH {SPAM_ROWS_SQL},
+folded AS (SELECT *, {fold_sql(str(SEED), 3)} AS fold_id FROM spam_rows),
+long AS (SELECT row_id, fold_id, label, unnest(features) AS x, generate_subscripts(features, 1) AS i FROM folded),
+scale AS (SELECT f.f, i, avg(x) AS m, CASE WHEN stddev_pop(x) = 0 THEN 1 ELSE stddev_pop(x) END AS s
+          FROM long, range(3) f(f) WHERE fold_id <> f.f GROUP BY ALL),
+scaled AS (SELECT f, row_id, any_value(fold_id) AS fold_id, any_value(label) AS label, list((x - m) / s ORDER BY i) AS features
+           FROM long JOIN scale USING (i) GROUP BY f, row_id),
+nb AS (SELECT * FROM (
+  SELECT q.f, q.row_id AS query_id, q.label, c.label AS neighbor_label, {distance_sql('q.features', 'c.features')} AS distance,
+         row_number() OVER (PARTITION BY q.row_id ORDER BY {distance_sql('q.features', 'c.features')}, c.row_id) AS rank
+  FROM scaled q JOIN scaled c ON q.f = c.f AND q.fold_id = q.f AND c.fold_id <> c.f) WHERE rank <= 20),
+votes AS (SELECT param_id, family, f, query_id, any_value(label) AS label,
+                 arg_min(neighbor_label, (-n, neighbor_label)) AS prediction
+          FROM (SELECT param_id, family, f, query_id, neighbor_label, any_value(label) AS label, count(*) AS n
+                FROM nb JOIN param_settings ON rank <= n_neighbors WHERE family = 'knn_classifier' GROUP BY ALL)
+          GROUP BY ALL),
+means AS (SELECT param_id, family, f, query_id, any_value(label) AS label, round_even(
+                 CASE WHEN any_value(weights) = 'uniform' THEN avg(neighbor_label) ELSE {WEIGHTED_SQL} END, 0) AS prediction
+          FROM nb JOIN param_settings ON rank <= n_neighbors WHERE family = 'knn_regressor' GROUP BY ALL),
+scores AS (SELECT param_id, family, f, avg((prediction = label)::INT::DOUBLE) AS accuracy
+           FROM (SELECT * FROM votes UNION ALL SELECT * FROM means) GROUP BY ALL),
+best AS (SELECT param_id, row_number() OVER (PARTITION BY family ORDER BY round(avg(accuracy), 9) DESC, param_id) = 1 AS is_best
+         FROM scores GROUP BY param_id, family)
+SELECT param_id, family, f::INTEGER AS validation_fold, accuracy, is_best FROM scores JOIN best USING (param_id)
+"""
+
+
 def multiclass_mlp_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Per-fold test accuracy of a ten-class softmax network (epochs chosen
     by 3 inner folds of each training fold) against the featureless baseline."""
