@@ -156,16 +156,21 @@ def mlp_regressor(spark: SparkSession, folder: str) -> DataFrame:
     return regression_predictions(scaled, specs)
 
 
-def mlp_multiclass(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten-class predictions for test scans from a 256-100-10 softmax network
-    trained on the training scans (labels shifted once so the smallest is 0)."""
-    train = digits_labelled(spark, folder, "train")
-    test = digits_labelled(spark, folder, "test")
+def digit_network(train: DataFrame) -> tuple[TR.Trained, float]:
+    """A 256-100-10 softmax network trained on labelled scans, as model 0, and the smallest
+    label, by which labels are shifted."""
     shift = train.agg(F.min("label")).first()[0]
     rows = train.select(F.lit(0).alias("model"), F.lit("train").alias("set_name"), "row_id", "features",
                         (F.col("label") - F.lit(shift)).alias("label"))
     spec = NetSpec(layers=(256, 100, 10), loss="softmax", lr=0.01, batch_size=64, epochs=20, seed=SEED)
-    trained = TR.train(rows, {0: spec}, record=False)
+    return TR.train(rows, {0: spec}, record=False), shift
+
+
+def mlp_multiclass(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten-class predictions for test scans from a 256-100-10 softmax network
+    trained on the training scans (labels shifted once so the smallest is 0)."""
+    trained, shift = digit_network(digits_labelled(spark, folder, "train"))
+    test = digits_labelled(spark, folder, "test")
     out = TR.predict(test.select(F.lit(0).alias("model"), "row_id", "features"), trained)
     pred = F.array_position(F.col("output"), F.array_max("output")) - 1 + F.lit(shift)
     return out.join(test.select("row_id", "label"), "row_id").select(
