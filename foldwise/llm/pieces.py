@@ -13,9 +13,9 @@ from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
-# Distinct pieces that a worker remembers before it starts anew, and characters of
+# Distinct pieces that a worker remembers (250 bytes each) before it starts anew, and characters of
 # text that are cut at once.
-REMEMBERED, CHUNK = 1_000_000, 1 << 20
+REMEMBERED, CHUNK = 400_000, 1 << 20
 
 Encode = Callable[[list[str]], list[bytes]]
 

@@ -48,6 +48,9 @@ FILTER_BITS = 1 << 26
 BITMAP = 1 << 15
 # Classes of a candidate group that one task compares with as many others.
 BLOCK = 4096
+# N-grams whose index keys are made at once.
+GRAMS = 1 << 18
+EIGHTHS = np.append(np.arange(8, dtype=np.uint64) << np.uint64(61), np.uint64(2**64 - 1))
 
 
 def shingles(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -69,6 +72,19 @@ def shingles(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
                 yield np.unique(rolled[start:max(start, end - words + 1)])
 
 
+def in_groups(sets: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Consecutive sets with about ``GRAMS`` n-grams together."""
+    part, size = [], 0
+    for grams in sets:
+        part.append(grams)
+        size += len(grams)
+        if size >= GRAMS:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 def class_ids(sets: list[np.ndarray]) -> np.ndarray:
     """One number per set, the same for equal sets (as signed, for Spark)."""
     return np.array([mix(mix(s ^ np.uint64(ORDER)).sum(keepdims=True) + np.uint64(len(s)))[0] for s in sets],
@@ -303,7 +319,14 @@ def _common_grams(texts: DataFrame, words: int, documents: int) -> np.ndarray:
                 continue
             seen += len(sets)
             _, first = np.unique(class_ids(sets), return_index=True)
-            fresh, often = np.unique(np.concatenate([sets[i] for i in first]), return_counts=True)
+            # An eighth of all hashes at a time; only n-grams seen twice or known before are of use.
+            cuts, parts = [np.searchsorted(sets[i], EIGHTHS) for i in first], []
+            for part in range(8):
+                one, often = np.unique(np.concatenate([sets[i][cut[part]:cut[part + 1]] for i, cut in zip(first, cuts)]),
+                                       return_counts=True)
+                useful = (often > 1) | np.isin(one, grams, assume_unique=True)
+                parts.append((one[useful], often[useful]))
+            fresh, often = map(np.concatenate, zip(*parts))
             known = np.isin(fresh, grams, assume_unique=True)
             counts[np.searchsorted(grams, fresh[known])] += often[known]
             new = ~known & (often > 1)
@@ -326,12 +349,17 @@ def _candidates(texts: DataFrame, words: int, percent: int, common: np.ndarray)
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent)
         for batch in batches:
-            sets = list(shingles(batch.column(0), words))
-            classes, first = np.unique(class_ids(sets), return_index=True) if sets else (np.array([]), [])
-            keys, owners = index_keys([sets[i] for i in first], bands, common)
-            if not len(keys):
+            found, seen = [], np.array([], dtype=np.int64)
+            for sets in in_groups(shingles(batch.column(0), words)):
+                classes, first = np.unique(class_ids(sets), return_index=True)
+                new = ~np.isin(classes, seen)
+                classes, first, seen = classes[new], first[new], np.concatenate([seen, classes[new]])
+                keys, owners = index_keys([sets[i] for i in first], bands, common)
+                found.append((keys, classes[owners]))
+            pa.default_memory_pool().release_unused()
+            if not sum(len(keys) for keys, _ in found):
                 continue
-            keys, owners, pairs = shared_keys(keys, classes[owners])
+            keys, owners, pairs = shared_keys(*map(np.concatenate, zip(*found)))
             # Keys are sorted, so a bucket is a range of them; pairs already found ride along with one.
             ends = np.searchsorted(keys, [(i << 64) // buckets for i in range(1, buckets)]).tolist()
             parts = list(zip([0, *ends], [*ends, len(keys)]))
