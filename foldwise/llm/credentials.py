@@ -36,6 +36,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+NUMBER = re.compile(r"(?<![A-Za-z0-9])[0-9]+(?![A-Za-z0-9])")
 SENSITIVE = re.compile(
     r"passw|passphrase|pwd|secret|token|credential|private|signature|bearer|authoriz|cookie|session|"
     r"(?:api|access|auth|encryption|license|signing)[ _-]?key", re.I | re.A)
@@ -129,18 +130,41 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _union(spans: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
+    """The places that ``spans`` cover, in order and apart from each other."""
+    found: list[tuple[int, int]] = []
+    for _, start, end in sorted(spans, key=lambda s: s[1]):
+        if found and start <= found[-1][1]:
+            found[-1] = (found[-1][0], max(end, found[-1][1]))
+        else:
+            found.append((start, end))
+    return found
+
+
+def _plain(candidate: str) -> bool:
+    """Whether words and numbers that stand apart make up ``candidate``, as in a dated file name."""
+    words = NUMBER.sub("", candidate)
+    return not any(c.isdigit() for c in words) and spelled_bits(words) <= SPELLED * len(words)
+
+
 def novel_spans(text: str, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """Incompressible strings near a sensitive word that no known form covers."""
-    found = []
+    """Incompressible strings near a sensitive word that no known form covers.
+
+    Copies of a string are taken out of its surroundings, or each would make the other look
+    known."""
+    found, covered, at = [], _union(known), 0
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        if not SENSITIVE.search(text, max(0, start - REACH), start):
-            continue
-        if any(a < end and start < b for _, a, b in known):
+        while at < len(covered) and covered[at][1] <= start:
+            at += 1
+        if at < len(covered) and covered[at][0] < end:
             continue
-        if not any(c.isdigit() for c in m[0]) and spelled_bits(m[0]) < SPELLED * (end - start):
+        if not SENSITIVE.search(text, max(0, start - REACH), start) or _plain(m[0]):
             continue
-        if added_bytes(text[max(0, start - AROUND):start], m[0], text[end:end + AROUND]) >= NOVELTY * (end - start):
+        reach = AROUND + end - start
+        before = text[max(0, start - reach):start].replace(m[0], " ")[-AROUND:]
+        after = text[end:end + reach].replace(m[0], " ")[:AROUND]
+        if added_bytes(before, m[0], after) >= NOVELTY * (end - start):
             found.append(("novel", start, end))
     return found
 
