@@ -12,35 +12,47 @@ single task.  ``global_rank`` instead
 
 Each bucket is a separate window partition, so a group (a class, a fold) that
 holds a third of all rows is still spread over many tasks.
+
+Folds need no ranks, only the first row of each.  ``cut`` finds it by its key: bucket counts
+tell in which buckets the folds begin, and only the keys in those are sorted.  Rows are then
+compared with the few cut keys, so their other columns are neither shuffled nor sorted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.hashing import HASH_BITS, fold_hash
+from foldwise.session import materialize
 
 BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
 # id-range buckets: coarse ranges of a group, each cut again into fine ranges
 COARSE_BUCKETS = 1 << 12
 FINE_BUCKETS = 1 << 12
+# Cut keys that are sent to every task; where there are more, both sides are shuffled.
+SENT_KEYS = 20_000
 
 
-def _with_offsets(df: DataFrame, by: Sequence[str], bucket: str) -> DataFrame:
+def _offsets(df: DataFrame, by: Sequence[str], bucket: str) -> DataFrame:
+    """Rows of each bucket, of the buckets before it, and of its group."""
     keys = list(by) + [bucket]
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_bucket_rows"))
     running = Window.partitionBy(*by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)
-    counts = counts.select(
-        *keys,
+    return counts.select(
+        *keys, "_bucket_rows",
         F.coalesce(F.sum("_bucket_rows").over(running), F.lit(0)).alias("_offset"),
         F.sum("_bucket_rows").over(whole).alias("_group_rows"),
     )
-    return df.join(counts, on=keys, how="inner")
+
+
+def _with_offsets(df: DataFrame, by: Sequence[str], bucket: str) -> DataFrame:
+    return df.join(_offsets(df, by, bucket).drop("_bucket_rows"), on=[*by, bucket], how="inner")
 
 
 def global_rank(
@@ -92,14 +104,8 @@ def _range_bucket(value: Column, lo: Column, hi: Column, n: int) -> Column:
     return F.least(F.floor(pos * F.lit(float(n))), F.lit(n - 1)).cast("long")
 
 
-def rank_by_key(
-    df: DataFrame,
-    id_col: str,
-    by: Sequence[str] = (),
-    rank_col: str = "rank",
-    count_col: str = "n_rows",
-) -> DataFrame:
-    """Rank rows by ``id_col`` ascending, from 0, within ``by``.
+def _with_key_buckets(df: DataFrame, id_col: str, by: Sequence[str], bucket: str) -> DataFrame:
+    """``df`` with a bucket that does not fall as the id rises.
 
     Buckets come from two levels of equal-width id ranges: the group's
     [min, max] is cut into coarse ranges, and each coarse range is cut again
@@ -120,10 +126,63 @@ def rank_by_key(
     staged = staged.withColumn("_coarse", _range_bucket(ident, F.col("_id_min"), F.col("_id_max"), COARSE_BUCKETS))
     inner = staged.groupBy(*keys, "_coarse").agg(F.min(id_col).alias("_c_min"), F.max(id_col).alias("_c_max"))
     staged = staged.join(inner, on=keys + ["_coarse"], how="inner")
-    bucket = F.col("_coarse") * F.lit(FINE_BUCKETS) + _range_bucket(
-        ident, F.col("_c_min"), F.col("_c_max"), FINE_BUCKETS)
-    ranked = global_rank(staged, [id_col], bucket, keys, rank_col, count_col)
-    return ranked.drop("_id_min", "_id_max", "_coarse", "_c_min", "_c_max")
+    fine = F.col("_coarse") * F.lit(FINE_BUCKETS) + _range_bucket(ident, F.col("_c_min"), F.col("_c_max"), FINE_BUCKETS)
+    return staged.withColumn(bucket, fine).drop("_id_min", "_id_max", "_coarse", "_c_min", "_c_max")
+
+
+def rank_by_key(
+    df: DataFrame,
+    id_col: str,
+    by: Sequence[str] = (),
+    rank_col: str = "rank",
+    count_col: str = "n_rows",
+) -> DataFrame:
+    """Rank rows by ``id_col`` ascending, from 0, within ``by``."""
+    staged = _with_key_buckets(df, id_col, by, "_place")
+    return global_rank(staged, [id_col], F.col("_place"), by, rank_col, count_col).drop("_place")
+
+
+def cut(df: DataFrame, id_col: str, starts: Callable[[Column], Column], seed=None, by: Sequence[str] = (),
+        part_col: str = "part") -> DataFrame:
+    """Cut each ``by`` group into consecutive parts, numbered from 0 in ``part_col``.
+
+    Rows are ordered by ``(fold_hash(seed, id), id)``, or by id alone without a seed.
+    ``starts`` maps the number of rows of a group to an array of the ranks, from 0, at which
+    parts after the first begin.  Rows that share an id share a part.  The input is read
+    twice, the first time for its ids alone.
+    """
+    keys = list(by)
+    hashed = [] if seed is None else [fold_hash(seed, id_col).alias("_hash")]
+    order = ["_hash", "_id"] if hashed else ["_id"]
+    staged = df.select(*keys, F.col(id_col).alias("_id"), *hashed)
+    staged = materialize(_with_key_buckets(staged, "_id", keys, "_bucket")) if seed is None else staged.withColumn(
+        "_bucket", F.shiftright("_hash", HASH_BITS - BUCKET_BITS))
+    counts = _offsets(staged, keys, "_bucket").withColumn("_starts", F.filter(
+        starts(F.col("_group_rows")), lambda s: (s > 0) & (s >= F.col("_offset")) & (
+            s < F.col("_offset") + F.col("_bucket_rows")))).where(F.size("_starts") > 0)
+    rank = F.col("_offset") + F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order)) - 1
+    first = staged.join(counts, [*keys, "_bucket"]).withColumn("_rank", rank).where(
+        F.array_contains("_starts", F.col("_rank").cast("long"))).select(*keys, *order)
+    own = F.struct(*([fold_hash(seed, id_col).alias("_hash")] if hashed else []), F.col(id_col).alias("_id"))
+    part = lambda cuts: F.size(F.filter(cuts, lambda c: c <= own)).cast("int")
+    if not keys:
+        cuts = [F.struct(*[F.lit(row[c]).cast(first.schema[c].dataType).alias(c) for c in order]) for row in first.collect()]
+        return df.withColumn(part_col, part(F.array(*cuts)) if cuts else F.lit(0))
+    found = first.limit(SENT_KEYS + 1).collect()
+    if len(found) <= SENT_KEYS:
+        first = F.broadcast(df.sparkSession.createDataFrame(found, first.schema).groupBy(*keys).agg(
+            F.collect_list(F.struct(*order)).alias("_cuts")))
+    else:
+        first = first.groupBy(*keys).agg(F.collect_list(F.struct(*order)).alias("_cuts"))
+    # Rows without a group belong nowhere; a group of one row has no cut.
+    grouped = reduce(lambda rows, c: rows.where(F.col(c).isNotNull()), keys, df)
+    return grouped.join(first, keys, "left").withColumn(part_col, F.when(
+        F.col("_cuts").isNull(), 0).otherwise(part(F.col("_cuts")))).drop("_cuts")
+
+
+def _fold_starts(k: int) -> Callable[[Column], Column]:
+    """First ranks of ``k`` consecutive folds, of which the first ``n mod k`` are one row longer."""
+    return lambda n: F.array(*[(F.floor(n / k) * f + F.least(F.lit(f), n % k)).cast("long") for f in range(1, k)])
 
 
 def fold_of_rank(rank: Column, n: Column, k: int | Column) -> Column:
@@ -143,12 +202,10 @@ def fold_of_rank(rank: Column, n: Column, k: int | Column) -> Column:
 def kfold_by_hash(df: DataFrame, id_col: str, k: int, seed=42, by: Sequence[str] = (),
                   fold_col: str = "fold_id") -> DataFrame:
     """Seeded pseudo-random folds of near-equal size (``by`` groups cut apart)."""
-    ranked = rank_by_hash(df, id_col, seed, by, "_rank", "_n")
-    return ranked.withColumn(fold_col, fold_of_rank(F.col("_rank"), F.col("_n"), k)).drop("_rank", "_n")
+    return cut(df, id_col, _fold_starts(k), seed, by, fold_col)
 
 
 def kfold_by_key(df: DataFrame, id_col: str, k: int, by: Sequence[str] = (),
                  fold_col: str = "fold_id") -> DataFrame:
     """Folds of consecutive rows in id order (``by`` groups cut apart)."""
-    ranked = rank_by_key(df, id_col, by, "_rank", "_n")
-    return ranked.withColumn(fold_col, fold_of_rank(F.col("_rank"), F.col("_n"), k)).drop("_rank", "_n")
+    return cut(df, id_col, _fold_starts(k), None, by, fold_col)

@@ -1,6 +1,6 @@
 """Split operators: folds, holdouts, nested splits and mini-batches.
 
-All of them rank rows with the distributed global rank of
+Folds and holdouts come from cut keys and batches from the distributed global rank of
 ``foldwise.operators.ranking``, so no step gathers a table into one task.
 """
 
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.operators.ranking import kfold_by_hash, kfold_by_key, rank_by_hash, rank_by_key
+from foldwise.operators.ranking import cut, kfold_by_hash, kfold_by_key, rank_by_hash, rank_by_key
 
 
 def kfold_shuffled(df: DataFrame, k: int, seed=42, id_col: str = "row_id", by: Sequence[str] = ()) -> DataFrame:
@@ -37,9 +37,10 @@ def kfold_stratified(df: DataFrame, k: int, id_col: str = "row_id", label: str =
 def holdout_split(df: DataFrame, test_size: float = 0.2, seed=42, id_col: str = "row_id",
                   by: Sequence[str] = (), test_name: str = "test", train_name: str = "train") -> DataFrame:
     """The first ``ceil(n * test_size)`` rows in hash order are held out."""
-    ranked = rank_by_hash(df, id_col, seed, by, "_rank", "_n")
-    held = F.col("_rank") < F.ceil(F.col("_n") * F.lit(test_size))
-    return ranked.withColumn("set_name", F.when(held, test_name).otherwise(train_name)).drop("_rank", "_n")
+    if not 0 < test_size <= 1:
+        raise ValueError("test_size must be above 0 and at most 1")
+    halves = cut(df, id_col, lambda n: F.array(F.ceil(n * F.lit(test_size)).cast("long")), seed, by, "_half")
+    return halves.withColumn("set_name", F.when(F.col("_half") == 0, test_name).otherwise(train_name)).drop("_half")
 
 
 def nested_split(df: DataFrame, outer: int, inner: int, outer_seed=42, inner_seed=472,

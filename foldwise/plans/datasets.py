@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.exprs import double_array, has_null_element
+from foldwise.session import spread
 from foldwise.sources.tables import (
     AIRFOIL_FEATURES, AIRFOIL_LABEL, FIRE_FEATURES, FIRE_LABEL, SPAM_FEATURES, read_table,
 )
@@ -75,7 +76,7 @@ def spam_feature_columns(spark: SparkSession, folder: str) -> list[str]:
 
 
 def spam_labelled(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
-    spam = read_table(spark, folder, "spam_features")
+    spam = spread(read_table(spark, folder, "spam_features"), "msg_id")
     cols = spam_feature_columns(spark, folder) if columns is None else columns
     return spam.select(
         F.col("msg_id").alias("row_id"), double_array(cols).alias("features"),
@@ -91,7 +92,7 @@ def complete_rows(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def fire_labelled(spark: SparkSession, folder: str) -> DataFrame:
-    fire = complete_rows(read_table(spark, folder, "fire_events"), FIRE_FEATURES + [FIRE_LABEL])
+    fire = complete_rows(spread(read_table(spark, folder, "fire_events"), "fire_id"), FIRE_FEATURES + [FIRE_LABEL])
     return fire.select(
         F.col("fire_id").alias("row_id"), double_array(FIRE_FEATURES).alias("features"),
         F.col(FIRE_LABEL).alias("label"),
@@ -99,7 +100,7 @@ def fire_labelled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def airfoil_labelled(spark: SparkSession, folder: str) -> DataFrame:
-    air = complete_rows(read_table(spark, folder, "airfoil_tests"), AIRFOIL_FEATURES + [AIRFOIL_LABEL])
+    air = complete_rows(spread(read_table(spark, folder, "airfoil_tests"), "test_id"), AIRFOIL_FEATURES + [AIRFOIL_LABEL])
     return air.select(
         F.col("test_id").alias("row_id"), double_array(AIRFOIL_FEATURES).alias("features"),
         F.col(AIRFOIL_LABEL).alias("label"),

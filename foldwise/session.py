@@ -118,3 +118,12 @@ def task_slots(spark: SparkSession) -> int:
     """Tasks that the session can run at the same time."""
     context = spark.sparkContext._jsc.sc()
     return max(1, context.maxNumConcurrentTasks(context.resourceProfileManager().defaultResourceProfile()))
+
+
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """``table``, a plain scan, dealt to all task slots by ``key`` if it has fewer partitions.
+
+    A small file is read by one task, which would also do all work up to the next shuffle.
+    """
+    slots = task_slots(table.sparkSession)
+    return table if table.rdd.getNumPartitions() >= slots else table.repartition(slots, key)

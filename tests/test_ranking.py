@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from foldwise.operators import splits
-from foldwise.operators.ranking import fold_of_rank, kfold_by_hash, kfold_by_key, rank_by_hash
+from foldwise.operators.ranking import fold_of_rank, kfold_by_hash, kfold_by_key, rank_by_hash, rank_by_key
 
 
 def test_fold_sizes_follow_the_longer_first_rule(spark):
@@ -121,3 +121,31 @@ def test_bounded_rows_take_small_groups_whole(spark):
     rows = spark.range(5000).selectExpr("id AS row_id", "CASE WHEN id < 300 THEN 'small' ELSE 'large' END AS part")
     got = {r["part"]: r["count"] for r in bounded_rows(rows, ["part"], "row_id", 500).groupBy("part").count().collect()}
     assert got["small"] == 300 and 400 < got["large"] < 600
+
+
+def test_folds_by_cut_keys_match_ranks(spark):
+    ids = [i * i % 7919 for i in range(1, 700)] + [10**15, -(10**12)]
+    rows = [(i, g, "wide") for i in sorted(set(ids)) for g in ("a", "b", None) if g != "b" or i % 50 == 0] + [(1, "c", "wide")]
+    df = spark.createDataFrame(rows, "row_id long, g string, payload string")
+    for k in (2, 5, 40):
+        for by in ([], ["g"]):
+            source = df if by else df.where("g = 'a'")
+            for folds, ranks in ((kfold_by_hash(source, "row_id", k, 7, by), rank_by_hash(source, "row_id", 7, by)),
+                                 (kfold_by_key(source, "row_id", k, by), rank_by_key(source, "row_id", by))):
+                expected = ranks.select("row_id", "g", fold_of_rank(F.col("rank"), F.col("n_rows"), k).alias("fold_id"))
+                got = folds.select("row_id", "g", "fold_id")
+                assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_wide_columns_are_not_shuffled_for_folds(spark):
+    df = spark.range(5_000).selectExpr("id AS row_id", "id % 3 AS g", "repeat('x', 100) AS payload")
+    for folds in (kfold_by_hash(df, "row_id", 3, 1, ["g"]), kfold_by_key(df, "row_id", 3), kfold_by_key(df, "row_id", 3, ["g"])):
+        plan = folds._jdf.queryExecution().executedPlan().toString()
+        assert "Window" not in plan and "hashpartitioning" not in plan and "payload" in plan
+
+
+def test_repeated_ids_share_a_fold_and_empty_tables_stay_empty(spark):
+    df = spark.createDataFrame([(i // 3,) for i in range(30)], "row_id long")
+    pairs = {(r["row_id"], r["fold_id"]) for r in kfold_by_hash(df, "row_id", 4).collect()}
+    assert len(pairs) == 10
+    assert kfold_by_hash(df.limit(0), "row_id", 4).count() == 0 == kfold_by_key(df.limit(0), "row_id", 4).count()
