@@ -14,8 +14,8 @@ from foldwise.functions import exprs as X
 from foldwise.operators.selection import best_epoch as best_epoch_of
 from foldwise.operators.selection import best_flag
 from foldwise.session import job_dir
-from foldwise.sources.sinks import write_partitioned
 from foldwise.sources.tables import SCHEMAS, read_table
+from foldwise.streaming import tables
 
 LOG_COLUMNS = [f.name for f in SCHEMAS["loss_log"].fields]
 CURVE_KEY = ["run_id", "fold_id", "epoch", "set_name"]
@@ -202,17 +202,12 @@ FROM b LEFT JOIN g USING (run_id, fold_id)
 """
 
 
-def write_log_results(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Write the cleaned log partitioned by data set (replacing earlier output)
-    and read the folder back."""
-    write_partitioned(read_clean_log(spark, folder), target, "data_set")
-    return spark.read.parquet(target).select(*LOG_COLUMNS)
+def write_results_partitioned(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The cleaned training log written partitioned by data set and read back.
 
-
-def write_results_partitioned(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned training log written partitioned by data set (a rerun
-    replaces it) and read back."""
-    return write_log_results(spark, folder, job_dir(spark, "loss_log_results"))
+    A rerun into the same ``target`` replaces the result for readers of ``tables.latest``."""
+    written = tables.replace(read_clean_log(spark, folder), target or job_dir(spark, "loss_log_results"), "data_set")
+    return written.select(*LOG_COLUMNS)
 
 
 WRITE_RESULTS_PARTITIONED_SQL = f"WITH {CLEAN_LOG_SQL} SELECT * FROM clean"
