@@ -1,35 +1,46 @@
-"""Scoring text by smoothed word bigrams.
+"""Scoring text by a weighted backoff automaton over smoothed word n-grams.
 
-A token costs its smoothed probability after the word before it, which backs off to that
-of the token alone; the first token of a text has no context.  The scores are those of a
-backoff automaton with one word of context, but no states or failure arcs are built:
-each token's counts are looked up, so all tokens of a block are scored together.
+A state is a context: the last two words, the last word, or none.  An arc leads from a
+state over a word to the state of the longest context seen in training, and weighs the
+word's smoothed probability there.  A word without an arc takes the failure arc to the
+state of the context without its first word, at a cost.  A text is scored by one walk from
+left to right that carries the state and adds up the weights' logarithms.
 
 The counts of a whole corpus fit no task, and no task needs them: a block of documents
-only needs those of its own n-grams.  Each block lists its distinct n-grams with their
-counts in its training documents; lists are added up by ranges of n-gram hashes; each
-block gets back the totals of what it listed.
+only meets its own n-grams.  Each block lists its distinct n-grams with their counts in
+its training documents; lists are added up by ranges of n-gram hashes; each block gets back
+the totals of what it listed, and builds the part of the automaton that its texts can reach.
+Blocks and ranges grow in number with the corpus, not in size.
 
 Null and blank texts hold only the end token.  Repeated rows count as often as they occur.
+An empty table has no scores.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.words import mix, word_hashes
-from foldwise.session import ship_package
+from foldwise.session import ship_package, task_slots
 
 END = 0x5851F42D4C957F2D
-PAIR = 0xD6E8FEB86659FD93
+NEXT = 0xD6E8FEB86659FD93
+# Longest n-grams counted: a word and the two before it.
+ORDER = 3
 # Added to every count of a single token.
 ADDED = 0.1
-# Share of a bigram's own frequency in its smoothed probability; the token alone has the
-# rest.  A context seen once says less than a frequent one, hence the constant.
-TRUST, DOUBT = 0.6, 1.0
+# Weight of a shorter context's estimate, in occurrences of the longer context.
+BACKOFF = 4.0
+# Text of one block, and tokens whose part of the automaton is built at once.
+BLOCK_BYTES = 8 << 20
+WALK_TOKENS = 200_000
 
 
 def tokens_of(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,29 +53,110 @@ def tokens_of(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(counts)
 
 
-def bigrams_of(tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of neighbouring tokens of one text, and the position of the second of each."""
-    inside = np.ones(len(tokens), dtype=bool)
-    inside[np.cumsum(counts) - counts] = False
-    at = np.flatnonzero(inside)
-    return mix(tokens[at - 1] * np.uint64(PAIR) + tokens[at]), at
+def grams_of(tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Hashes of the n-grams that end at each token, a row per length, and for each length the
+    tokens that have enough others before them in their text."""
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(counts) - counts, counts)
+    grams, ends = np.zeros((ORDER, len(tokens)), dtype=np.uint64), [np.arange(len(tokens))]
+    grams[0] = tokens
+    for n in range(1, ORDER):
+        at = np.flatnonzero(place >= n)
+        grams[n, at] = mix(grams[n - 1, at - 1] * np.uint64(NEXT) + tokens[at])
+        ends.append(at)
+    return grams, ends
+
+
+def shrink(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed with equal bytes of all numbers side by side."""
+    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
 
+def grow(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
 
-def _totals(tables: pa.Table, keys: str, counts: str) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each row the sums over all rows of the counts of its keys, and all sums."""
-    listed = [np.frombuffer(x, dtype=np.uint64) for x in tables.column(keys).to_pylist()]
-    own = np.concatenate([np.frombuffer(x, dtype=np.uint32) for x in tables.column(counts).to_pylist()])
-    _, at = np.unique(np.concatenate(listed), return_inverse=True)
-    sums = np.bincount(at, weights=own, minlength=1).astype(np.int64)
-    ends = np.cumsum([len(x) for x in listed])
-    return np.split(sums[at], ends[:-1]), sums
 
+class Automaton:
+    """States and arcs that the given texts can reach.
 
-def arc_weights(seen: np.ndarray, context: np.ndarray, single: np.ndarray) -> np.ndarray:
-    """Probability of each step from a state counted ``context`` times over an arc counted
-    ``seen`` times (0: the failure arc), ``single`` being the word's own probability."""
-    trust = TRUST * context / (context + DOUBT)
-    return trust * seen / np.maximum(context, 1) + (1 - trust) * single
+    ``seen`` holds the training count of the n-gram of each length that ends at each token,
+    ``single`` the probability of each token without context.
+    """
+
+    def __init__(self, grams: np.ndarray, ends: list[np.ndarray], seen: np.ndarray, single: np.ndarray):
+        words, self.words = np.unique(grams[0], return_inverse=True)
+        self.width, size = len(words), grams.shape[1]
+        # State of each context that ends at a token; state 0 has no context.
+        states, failures, costs = [np.zeros(size, dtype=np.int64)], [np.zeros(1, dtype=np.int64)], [np.zeros(1)]
+        for n in range(1, ORDER):
+            at = ends[n - 1][seen[n - 1, ends[n - 1]] > 0]
+            _, one, which = np.unique(grams[n - 1, at], return_index=True, return_inverse=True)
+            state = states[-1].copy()  # an unseen context counts as the shorter one
+            state[at] = sum(map(len, failures)) + which
+            failures.append(states[-1][at[one]])
+            costs.append(np.log10(BACKOFF / (seen[n - 1, at[one]] + BACKOFF)))
+            states.append(state)
+        keys, weights, targets, likely = [], [], [], single.copy()
+        for n in range(ORDER):
+            at = ends[n]
+            if n:
+                likely[at] = (seen[n, at] + BACKOFF * likely[at]) / (seen[n - 1, at - 1] + BACKOFF)
+                at = at[seen[n, at] > 0]
+            source = states[n][at - 1] if n else np.zeros(len(at), dtype=np.int64)
+            keys.append(source * self.width + self.words[at])
+            weights.append(np.log10(likely[at]))
+            targets.append(states[min(n + 1, ORDER - 1)][at])
+        self.failures, self.costs = np.concatenate(failures).tolist(), np.concatenate(costs).tolist()
+        self.weights, self.targets = np.concatenate(weights).tolist(), np.concatenate(targets).tolist()
+        self.arcs = dict(zip(np.concatenate(keys).tolist(), range(len(self.weights))))
+
+    def walk(self, counts: np.ndarray) -> Iterator[float]:
+        """Log-probability of each text, given the tokens per text."""
+        arcs, width, weights, targets = self.arcs.get, self.width, self.weights, self.targets
+        failures, costs, words, begin = self.failures, self.costs, self.words.tolist(), 0
+        for count in counts.tolist():
+            state, total = 0, 0.0
+            for word in words[begin:begin + count]:
+                arc = arcs(state * width + word)
+                while arc is None:
+                    total += costs[state]
+                    state = failures[state]
+                    arc = arcs(state * width + word)
+                total += weights[arc]
+                state = targets[arc]
+            begin += count
+            yield total
+
+
+def walk_texts(tokens: np.ndarray, counts: np.ndarray, seen: np.ndarray, single: np.ndarray) -> list[float]:
+    """Log-probability of each text, some texts at a time."""
+    ends, scores, text = np.cumsum(counts), [], 0
+    while text < len(counts):
+        begin = ends[text] - counts[text]
+        stop = max(text + 1, int(np.searchsorted(ends, begin + WALK_TOKENS, side="right")))
+        part, own = slice(begin, ends[stop - 1]), counts[text:stop]
+        scores.extend(Automaton(*grams_of(tokens[part], own), seen[:, part], single[part]).walk(own))
+        text = stop
+    return scores
+
+
+def corpus_totals(docs: DataFrame) -> tuple[int, int, int]:
+    """From (text, held_out): bytes of all texts, training tokens and distinct training tokens."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            train = batch.filter(pc.invert(batch.column("held_out"))).column("text")
+            words, counts = [np.array([END], dtype=np.uint64)], [np.array([len(train)])]
+            for hashes, _ in word_hashes(train):
+                distinct, often = np.unique(hashes, return_counts=True)
+                words.append(distinct)
+                counts.append(often)
+            distinct, at = np.unique(np.concatenate(words), return_inverse=True)
+            often = np.bincount(at, weights=np.concatenate(counts)).astype(np.int64)
+            yield pa.RecordBatch.from_pydict({"word": distinct.view(np.int64), "seen": often})
+
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    words = docs.mapInArrow(count, "word long, seen long").groupBy("word").agg(F.sum("seen").alias("seen"))
+    tokens, vocabulary = words.where("seen > 0").agg(F.sum("seen"), F.count("*")).first()
+    return size, tokens or 0, vocabulary
 
 
 def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -75,60 +167,55 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
     """
     spark = docs.sparkSession
     ship_package(spark)
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = docs.select(F.col(f"`{key}`").alias("key"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"),
-                         F.coalesce(held_out, F.lit(False)).alias("held_out"),
-                         F.pmod(F.xxhash64(f"`{key}`", f"`{text}`"), F.lit(2 * ranges)).alias("block"))
-    borders = [(i << 64) // ranges for i in range(1, ranges)]
+    rows = docs.select(F.col(f"`{key}`").alias("key"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"),
+                       F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    size, trained, vocabulary = corpus_totals(rows.select("text", "held_out"))
+    parts = max(2 * task_slots(spark), -(-size // BLOCK_BYTES))
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(parts)))
+    borders = np.array([(i << 64) // parts for i in range(1, parts)], dtype=np.uint64)
 
     def listing(table: pa.Table) -> pa.Table:
         """The distinct n-grams of a block with their training counts, one row per hash range."""
         tokens, counts = tokens_of(table.column("text"))
         train = np.repeat(~table.column("held_out").to_numpy(), counts)
-        columns: dict = {"block": [table.column("block")[0].as_py()] * ranges, "range": range(ranges)}
-        pairs, at = bigrams_of(tokens, counts)
-        for name, grams, weight in (("words", tokens, train), ("pairs", pairs, train[at])):
-            distinct, place = np.unique(grams, return_inverse=True)
-            own = np.bincount(place, weights=weight, minlength=len(distinct)).astype(np.uint32)
-            ends = [0, *np.searchsorted(distinct, borders).tolist(), len(distinct)]
-            columns[name] = [distinct[a:b].tobytes() for a, b in zip(ends, ends[1:])]
-            columns[f"{name}_own"] = [own[a:b].tobytes() for a, b in zip(ends, ends[1:])]
-        return pa.table(columns, schema=pa.schema([
-            ("block", pa.int64()), ("range", pa.int32()), *[(x, pa.binary()) for x in
-                                                            ("words", "words_own", "pairs", "pairs_own")]]))
+        grams, ends = grams_of(tokens, counts)
+        distinct, place = np.unique(np.concatenate([g[at] for g, at in zip(grams, ends)]), return_inverse=True)
+        own = np.bincount(place, weights=np.concatenate([train[at] for at in ends])).astype(np.uint64)
+        edges = [0, *np.searchsorted(distinct, borders).tolist(), len(distinct)]
+        cells = [(i, a, b) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+        return pa.table({
+            "block": pa.array([table.column("block")[0].as_py()] * len(cells), pa.int64()),
+            "range": pa.array([i for i, _, _ in cells], pa.int64()),
+            "grams": pa.array([shrink(np.diff(distinct[a:b], prepend=np.uint64(0))) for _, a, b in cells], pa.binary()),
+            "own": pa.array([shrink(own[a:b]) for _, a, b in cells], pa.binary())})
 
     def add_up(table: pa.Table) -> pa.Table:
-        """For each block the totals of its n-grams in this range, and the range's own sums."""
-        words, sums = _totals(table, "words", "words_own")
-        pairs, _ = _totals(table, "pairs", "pairs_own")
-        size = table.num_rows
-        return pa.table({
-            "block": table.column("block"), "range": table.column("range"),
-            "words": pa.array([x.tobytes() for x in words], type=pa.binary()),
-            "pairs": pa.array([x.tobytes() for x in pairs], type=pa.binary()),
-            "all_tokens": [int(sums.sum())] * size, "vocabulary": [int((sums > 0).sum())] * size})
+        """For each block the totals of its n-grams in this range."""
+        listed = [np.cumsum(grow(x), dtype=np.uint64) for x in table.column("grams").to_pylist()]
+        own = np.concatenate([grow(x) for x in table.column("own").to_pylist()])
+        _, at = np.unique(np.concatenate(listed), return_inverse=True)
+        sums = np.bincount(at, weights=own)[at]
+        shares = np.split(sums, np.cumsum([len(x) for x in listed])[:-1])
+        return pa.table({"block": table.column("block"), "range": table.column("range"),
+                         "seen": pa.array([shrink(x) for x in shares], pa.binary())})
 
     def traverse(table: pa.Table, totals: pa.Table) -> pa.Table:
-        totals = totals.sort_by("range")
-        read = lambda name: np.frombuffer(b"".join(totals.column(name).to_pylist()), dtype=np.int64)
-        trained, vocabulary = (sum(totals.column(x).to_pylist()) for x in ("all_tokens", "vocabulary"))
+        listed = np.concatenate([grow(x) for x in totals.sort_by("range").column("seen").to_pylist()])
         tokens, counts = tokens_of(table.column("text"))
-        count = read("words")[np.unique(tokens, return_inverse=True)[1]]
-        single = (count + ADDED) / (trained + ADDED * (vocabulary + 1))
-        pairs, at = bigrams_of(tokens, counts)
-        step = single.copy()  # the first token of a text leaves the root
-        step[at] = arc_weights(read("pairs")[np.unique(pairs, return_inverse=True)[1]], count[at - 1], single[at])
-        first = np.cumsum(counts) - counts
-        add = lambda values: np.add.reduceat(values, first)
+        grams, ends = grams_of(tokens, counts)
+        _, place = np.unique(np.concatenate([g[at] for g, at in zip(grams, ends)]), return_inverse=True)
+        seen = np.zeros(grams.shape)
+        for row, at, own in zip(seen, ends, np.split(place, np.cumsum([len(at) for at in ends])[:-1])):
+            row[at] = listed[own]
+        single = (seen[0] + ADDED) / (trained + ADDED * (vocabulary + 1))
+        add = lambda values: np.add.reduceat(values, np.cumsum(counts) - counts)
         return pa.table({
             "key": table.column("key"), "held_out": table.column("held_out"), "n_tokens": counts,
-            "n_known": add((count > 0).astype(np.int64)), "train_tokens": np.full(len(counts), trained),
-            "base_score": add(np.log10(single)), "score": add(np.log10(step))})
+            "n_known": add((seen[0] > 0).astype(np.int64)), "train_tokens": np.full(len(counts), trained),
+            "base_score": add(np.log10(single)), "score": walk_texts(tokens, counts, seen, single)})
 
-    listed = blocks.groupBy("block").applyInArrow(
-        listing, "block long, range int, words binary, words_own binary, pairs binary, pairs_own binary")
-    totals = listed.groupBy("range").applyInArrow(
-        add_up, "block long, range int, words binary, pairs binary, all_tokens long, vocabulary long")
+    listed = blocks.groupBy("block").applyInArrow(listing, "block long, range long, grams binary, own binary")
+    totals = listed.groupBy("range").applyInArrow(add_up, "block long, range long, seen binary")
     kind = docs.schema[key].dataType.simpleString()
     return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
         traverse, f"key {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
