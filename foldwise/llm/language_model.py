@@ -37,10 +37,10 @@ ORDER = 3
 # Added to every count of a single token.
 ADDED = 0.1
 # Weight of a shorter context's estimate, in occurrences of the longer context.
-BACKOFF = 4.0
+BACKOFF = 64.0
 # Text of one block, and tokens whose part of the automaton is built at once.
 BLOCK_BYTES = 8 << 20
-WALK_TOKENS = 200_000
+WALK_TOKENS = 50_000
 
 
 def tokens_of(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,6 +101,8 @@ class Automaton:
             if n:
                 likely[at] = (seen[n, at] + BACKOFF * likely[at]) / (seen[n - 1, at - 1] + BACKOFF)
                 at = at[seen[n, at] > 0]
+            if n + 1 < ORDER:  # over a longer n-gram that was seen, no walk fails down to this arc
+                at = at[seen[n + 1, at] == 0]
             source = states[n][at - 1] if n else np.zeros(len(at), dtype=np.int64)
             keys.append(source * self.width + self.words[at])
             weights.append(np.log10(likely[at]))
