@@ -59,8 +59,10 @@ def page_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document, each shard within its byte limit."""
-    return sharding.assign_shards(_table(spark, folder, "documents"))
+    """The shard of every document, read from shards that were stored within their byte limit."""
+    docs, path = _table(spark, folder, "documents"), job_dir(spark, "document-shards")
+    name = sharding.write_shards(docs, path)
+    return sharding.shard_report(sharding.read_shards(spark, path, docs.schema, name), name)
 
 
 def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
