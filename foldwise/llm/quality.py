@@ -1,16 +1,17 @@
 """Document quality rules: fixed limits plus robust outliers per language and source.
 
 Every document gets a vector of transformed text statistics.  For each
-(language, source) group a minimum-covariance-determinant estimate is computed
+(language, source) group a minimum-covariance-determinant estimate is searched
 by concentration steps: keep the most central share of the group, re-estimate
-mean and covariance from it, repeat.  Documents whose Mahalanobis distance from
+mean and covariance from it, repeat.  Several starts are refined side by side, and the
+one whose covariance has the least determinant is taken.  Documents whose Mahalanobis distance from
 that estimate exceeds a chi-squared limit are rejected.  Everything is built-in
 DataFrame functions; groups are only ever aggregated, never gathered.
 
 Nulls and edge cases: a null or blank text has no words and fails the fixed
 limits; null languages and sources form groups of their own; a group with fewer
-than ``MIN_GROUP`` usable documents has no estimate, so only the fixed limits
-apply to it.  Repeated rows are judged row by row.
+than ``MIN_GROUP`` usable documents is judged by the estimate of its whole language,
+and only by the fixed limits if that has too few as well.  Repeated rows are judged row by row.
 """
 
 from __future__ import annotations
@@ -34,9 +35,11 @@ MAX_REPEAT_PERCENT = 20
 FEATURES = ["word_length", "symbol_share", "line_repeats", "word_repeats"]
 # Standard deviation below which differences in a feature are not told apart.  Shares
 # are zero for most documents, so their central part has no spread of its own.
-SPREAD_FLOOR = {"word_length": 0.05, "symbol_share": 0.15, "line_repeats": 0.15, "word_repeats": 0.15}
+SPREAD_FLOOR = {"word_length": 0.05, "symbol_share": 0.1, "line_repeats": 0.15, "word_repeats": 0.15}
 CENTRAL_SHARE = 0.75
 STEPS = 3
+# Starts from disjoint random parts of a group, besides the one from its medians.
+RANDOM_STARTS = 3
 MIN_GROUP = 20
 TAIL = 1e-6
 
@@ -120,12 +123,12 @@ def chi_squared_limit(share: float, dof: int) -> float:
 
 
 def _estimate(central: DataFrame, scale: float) -> DataFrame:
-    """Mean and inverse Cholesky factor of the covariance of each group."""
+    """Mean, inverse Cholesky factor and half the log-determinant of the covariance, and
+    the documents, of each group and start."""
     pairs = list(combinations_with_replacement(range(len(FEATURES)), 2))
-    sums = central.groupBy("lang", "source").agg(
+    out = central.groupBy("group", "start").agg(
         F.count("*").alias("n"), *[F.avg(x).alias(f"m{i}") for i, x in enumerate(FEATURES)],
         *[F.avg(F.col(FEATURES[i]) * F.col(FEATURES[j])).alias(f"c{j}{i}") for i, j in pairs])
-    out = sums.where(F.col("n") >= MIN_GROUP * CENTRAL_SHARE)
     for i, j in pairs:
         floor = SPREAD_FLOOR[FEATURES[i]] ** 2 if i == j else 0.0
         spread = scale * (F.col(f"c{j}{i}") - F.col(f"m{i}") * F.col(f"m{j}"))
@@ -140,7 +143,8 @@ def _estimate(central: DataFrame, scale: float) -> DataFrame:
             rest = F.lit(1.0 if i == j else 0.0) - sum(
                 (F.col(f"l{i}{k}") * F.col(f"v{k}{j}") for k in range(j, i)), F.lit(0.0))
             out = out.withColumn(f"v{i}{j}", rest / F.col(f"l{i}{i}"))
-    return out.select("lang", "source", F.array(*[f"m{i}" for i in range(size)]).alias("center"),
+    return out.select("group", "start", "n", sum(F.log(f"l{i}{i}") for i in range(size)).alias("spread"),
+                      F.array(*[f"m{i}" for i in range(size)]).alias("center"),
                       F.array(*[F.array(*[F.col(f"v{i}{j}") for j in range(i + 1)]) for i in range(size)])
                       .alias("whitening"))
 
@@ -155,45 +159,51 @@ def squared_distance(columns: dict[str, Column]) -> Column:
     return total
 
 
-def _same_group(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    """Join on language and source, nulls being equal to each other."""
-    right = right.withColumnsRenamed({"lang": "group_lang", "source": "group_source"})
-    on = F.col("lang").eqNullSafe(F.col("group_lang")) & F.col("source").eqNullSafe(F.col("group_source"))
-    return left.join(right, on, how).drop("group_lang", "group_source")
+def _groups() -> list[Column]:
+    """Names of a document's own group and of that of its language; nulls have a name too."""
+    return [F.to_json(F.struct("lang", "source")), F.concat(F.lit("all "), F.to_json(F.struct("lang")))]
 
 
 def fit_groups(points: DataFrame) -> DataFrame:
-    """The estimate of each group from the ``points`` that pass the fixed limits.
+    """From the ``points`` that pass the fixed limits: (group, center, whitening).
 
-    Starts from the documents nearest the medians and repeats ``STEPS``
-    concentration steps; quantiles come from mergeable sketches, so a group of
-    any size is summarised where its rows lie.
+    Quantiles come from mergeable sketches and moments from partial sums, so a group of any
+    size is summarised where its rows lie.
     """
-    points = points.where("not base_failed")
+    points = points.where("not base_failed").select(*FEATURES, F.explode(F.array(*_groups())).alias("group"))
     dof = len(FEATURES)
     limit = chi_squared_limit(CENTRAL_SHARE, dof)
     scale = CENTRAL_SHARE / chi_squared_share(limit, dof + 2)
-    middle = points.groupBy("lang", "source").agg(
-        F.array(*[F.percentile_approx(x, 0.5, 1000) for x in FEATURES]).alias("center"))
-    from_middle = sum((F.pow((F.col(x) - F.col("center")[i]) / SPREAD_FLOOR[x], 2) for i, x in enumerate(FEATURES)),
-                      F.lit(0.0))
-    model, distance = middle, from_middle
+    floors = F.array(*[F.array(*[F.lit(1 / SPREAD_FLOOR[x] if i == j else 0.0) for j in range(i + 1)])
+                       for i, x in enumerate(FEATURES)])
+    model = points.groupBy("group").agg(
+        F.array(*[F.percentile_approx(x, 0.5, 1000) for x in FEATURES]).alias("center")).select(
+        "group", F.lit(0).alias("start"), "center", floors.alias("whitening"))
+    parts = points.withColumn("start", (1 + F.pmod(F.xxhash64(*FEATURES), F.lit(RANDOM_STARTS))).cast("int"))
+    model = materialize(model.unionByName(_estimate(parts, 1.0).drop("n", "spread")))
+    distance = squared_distance({x: F.col(x) for x in FEATURES})
     for _ in range(STEPS):
-        ranked = _same_group(points, model, "inner").select("lang", "source", *FEATURES, distance.alias("distance"))
-        edge = ranked.groupBy("lang", "source").agg(F.percentile_approx("distance", CENTRAL_SHARE, 1000).alias("edge"))
-        model = materialize(_estimate(_same_group(ranked, edge, "inner").where("distance <= edge"), scale))
-        distance = squared_distance({x: F.col(x) for x in FEATURES})
-    return model
+        ranked = points.join(model, "group").select("group", "start", *FEATURES, distance.alias("distance"))
+        edge = ranked.groupBy("group", "start").agg(F.percentile_approx("distance", CENTRAL_SHARE, 1000).alias("edge"))
+        model = materialize(_estimate(ranked.join(edge, ["group", "start"]).where("distance <= edge"), scale))
+    best = F.min_by(F.struct("center", "whitening"), F.struct("spread", "start")).alias("best")
+    return materialize(model.where(F.col("n") >= MIN_GROUP * CENTRAL_SHARE).groupBy("group").agg(best).select(
+        "group", "best.center", "best.whitening"))
 
 
 def judge(docs: DataFrame, model: DataFrame, stats: str = "stats", verdict: str = "kept") -> DataFrame:
     """``docs`` (with lang, source and ``stats``) plus a boolean column ``verdict``."""
     columns = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != verdict]
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "lang", "source",
+    own, language = _groups()
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), own.alias("group"),
+                       language.alias("language"),
                        F.struct(*[v.alias(k) for k, v in features(stats).items()]).alias("point"))
     far = squared_distance({x: F.col(f"point.{x}") for x in FEATURES}) > chi_squared_limit(1 - TAIL, len(FEATURES))
+    wider = model.select(F.col("group").alias("language"), F.struct("center", "whitening").alias("wider"))
+    joined = rows.join(model, "group", "left").join(wider, "language", "left").select(
+        "row", "point", *[F.coalesce(x, f"wider.{x}").alias(x) for x in ("center", "whitening")])
     # One expression over both sides of the join, so that no part of it moves below the join.
-    return _same_group(rows, model, "left").select(
+    return joined.select(
         *columns, F.when(F.coalesce(far, F.lit(False)), False).otherwise(~F.col(f"row.{stats}.base_failed"))
         .alias(verdict))
 
