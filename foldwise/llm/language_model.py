@@ -41,6 +41,9 @@ BACKOFF = 64.0
 # Text of one block, and tokens whose part of the automaton is built at once.
 BLOCK_BYTES = 8 << 20
 WALK_TOKENS = 50_000
+# Longer n-grams are told apart by so many bits more than the corpus has bytes: whatever its
+# size, fewer than one in 2**18 shares its count with another.  Words keep 61 bits.
+SPARE_BITS = 18
 
 
 def tokens_of(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,6 +69,14 @@ def grams_of(tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, list[n
     return grams, ends
 
 
+def names_of(grams: np.ndarray, ends: list[np.ndarray], cut: int) -> np.ndarray:
+    """Numbers that name the n-grams: words in the top eighth of the range, longer ones
+    below it with their last ``cut`` bits cleared."""
+    longer = np.concatenate([g[at] for g, at in zip(grams[1:], ends[1:])])
+    longer = (longer - (longer >> np.uint64(3))) >> np.uint64(cut) << np.uint64(cut)
+    return np.concatenate([(grams[0] >> np.uint64(3)) | np.uint64(7 << 61), longer])
+
+
 def shrink(numbers: np.ndarray) -> bytes:
     """64-bit numbers, compressed with equal bytes of all numbers side by side."""
     return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
@@ -173,6 +184,7 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
     size, trained, vocabulary = corpus_totals(rows.select("text", "held_out"))
     parts = max(2 * task_slots(spark), -(-size // BLOCK_BYTES))
+    cut = max(0, 64 - SPARE_BITS - int(size).bit_length())
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(parts)))
     borders = np.array([(i << 64) // parts for i in range(1, parts)], dtype=np.uint64)
 
@@ -181,7 +193,7 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
         tokens, counts = tokens_of(table.column("text"))
         train = np.repeat(~table.column("held_out").to_numpy(), counts)
         grams, ends = grams_of(tokens, counts)
-        distinct, place = np.unique(np.concatenate([g[at] for g, at in zip(grams, ends)]), return_inverse=True)
+        distinct, place = np.unique(names_of(grams, ends, cut), return_inverse=True)
         own = np.bincount(place, weights=np.concatenate([train[at] for at in ends])).astype(np.uint64)
         edges = [0, *np.searchsorted(distinct, borders).tolist(), len(distinct)]
         cells = [(i, a, b) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
@@ -205,7 +217,7 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
         listed = np.concatenate([grow(x) for x in totals.sort_by("range").column("seen").to_pylist()])
         tokens, counts = tokens_of(table.column("text"))
         grams, ends = grams_of(tokens, counts)
-        _, place = np.unique(np.concatenate([g[at] for g, at in zip(grams, ends)]), return_inverse=True)
+        _, place = np.unique(names_of(grams, ends, cut), return_inverse=True)
         seen = np.zeros(grams.shape)
         for row, at, own in zip(seen, ends, np.split(place, np.cumsum([len(at) for at in ends])[:-1])):
             row[at] = listed[own]
