@@ -16,9 +16,13 @@ or one popular passage would make its documents candidates of each other.  What
 remains of two similar sets differs no more than the whole sets do, so no link is
 lost.  A document with too few other n-grams is indexed by its rarest ones.
 
-Documents that share a key form candidate groups.  A large group is split by set size
-and then into blocks; intersections are counted exactly over an inverted list.  Documents
-with equal sets are one class throughout, so copies are never paired with each other.
+Most documents share a key by chance.  A sketch of each set, its n-grams counted in
+``CELLS`` cells, gives an upper bound of any intersection, so documents with a common key
+are candidates only if their sketches allow them to be similar.
+
+Candidates that are connected form groups.  A large group is split by set size and then
+into blocks; intersections are counted exactly over an inverted list.  Documents with
+equal sets are one class throughout, so copies are never paired with each other.
 
 Null and blank texts have no n-grams and link with nothing.  A text with fewer words
 than an n-gram has all its words as its only one.
@@ -36,7 +40,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.words import mix, word_hashes
-from foldwise.session import materialize, ship_package
+from foldwise.session import job_dir, materialize, ship_package
 
 ORDER = 0xD6E8FEB86659FD93
 # Hash functions tried before a document is indexed by its single n-grams.
@@ -48,6 +52,8 @@ FILTER_BITS = 1 << 26
 BITMAP = 1 << 15
 # Classes of a candidate group that one task compares with as many others.
 BLOCK = 4096
+# Cells in which a sketch counts the n-grams of a set.
+CELLS = 256
 # N-grams whose index keys are made at once.
 GRAMS = 1 << 18
 EIGHTHS = np.append(np.arange(8, dtype=np.uint64) << np.uint64(61), np.uint64(2**64 - 1))
@@ -207,15 +213,47 @@ def index_keys(sets: list[np.ndarray], bands: Bands, bits: np.ndarray) -> tuple[
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def shared_keys(keys: np.ndarray, classes: np.ndarray):
-    """One class per distinct key, and (class, other class) wherever others have it too."""
+def sketch(grams: np.ndarray) -> np.ndarray:
+    """How many n-grams fall into each cell, 255 at most."""
+    cells = (grams % np.uint64(CELLS)).astype(np.int64)
+    return np.minimum(np.bincount(cells, minlength=CELLS), 255).astype(np.uint8)
+
+
+def sharing(keys: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(name of a group, class in it) for each group of classes with a common key.
+
+    Groups of the same classes have the same name and are given once."""
     order = np.lexsort((classes, keys))
     keys, classes = keys[order], classes[order]
-    first = np.concatenate([[True], keys[1:] != keys[:-1]]) if len(keys) else np.array([], dtype=bool)
-    leaders = classes[first][np.cumsum(first) - 1]
-    differ = leaders != classes
-    pairs = np.unique(np.stack([leaders[differ], classes[differ]], axis=1), axis=0)
-    return keys[first], classes[first], pairs
+    fresh = np.ones(len(keys), dtype=bool)
+    fresh[1:] = (keys[1:] != keys[:-1]) | (classes[1:] != classes[:-1])
+    keys, classes = keys[fresh], classes[fresh]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.array([], np.int64)
+    sizes = np.diff(np.append(starts, len(keys)))
+    several = np.repeat(sizes > 1, sizes)
+    classes, sizes = classes[several], sizes[sizes > 1]
+    if not len(sizes):
+        return np.array([], dtype=np.int64), classes
+    names = mix(np.add.reduceat(mix(classes.view(np.uint64)), np.cumsum(sizes) - sizes)).view(np.int64)
+    once = np.zeros(len(names), dtype=bool)
+    once[np.unique(names, return_index=True)[1]] = True
+    return np.repeat(names[once], sizes[once]), classes[np.repeat(once, sizes)]
+
+
+def possible_pairs(sketches: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs of positions that connect all sets whose sketches allow them to be similar."""
+    hidden = sizes - sketches.sum(axis=1, dtype=np.int64)  # n-grams beyond 255 in a cell
+    pairs, rest = [], np.arange(len(sizes))
+    while len(rest) > 1:
+        reached, rest = [rest[0]], rest[1:]
+        while reached and len(rest):
+            i = reached.pop()
+            most = np.minimum(sketches[rest], sketches[i]).sum(axis=1, dtype=np.int64) + np.minimum(hidden[rest], hidden[i])
+            near = 100 * most >= percent * (sizes[rest] + sizes[i] - most)
+            pairs.extend((i, j) for j in rest[near])
+            reached.extend(rest[near])
+            rest = rest[~near]
+    return pairs
 
 
 def stars(pairs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -275,22 +313,29 @@ def similar_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int) -> lis
     return links
 
 
+def _stored(table: DataFrame) -> DataFrame:
+    """``table`` from new files, whose true size plans can rely on; estimates would grow with each merge."""
+    path = job_dir(table.sparkSession, "links")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root): the smallest node that each node of ``links`` (a, b) is connected to.
 
-    Every round hands the smallest root of its neighbours to each node, until the sum of
-    all roots stands still.  ``links`` are stars over whole groups, so rounds are few.
+    Each node is merged into its smallest neighbour, and the links between merged nodes,
+    which are far fewer, are followed in the same way.
     """
-    ends = F.explode(F.array(*[F.struct(F.col(x).alias("node"), F.col(y).alias("near"))
-                               for x in ("a", "b") for y in ("a", "b")])).alias("end")
-    both = materialize(links.select(ends).select("end.*").distinct())
-    total, roots = None, materialize(both.groupBy("node").agg(F.min("near").alias("root")))
-    while True:
-        before, total = total, roots.agg(F.sum(F.col("root").cast("decimal(38,0)"))).first()[0]
-        if total == before:
-            return roots
-        known = roots.withColumnRenamed("node", "near")
-        roots = materialize(both.join(known, "near").groupBy("node").agg(F.min("root").alias("root")))
+    ends = F.explode(F.array(*[F.struct(F.col(x).alias("node"), F.col(y).alias("near")) for x, y in ("ab", "ba")]))
+    both = _stored(links.select(ends.alias("end")).select("end.*").where("node <> near").distinct())
+    merged = _stored(both.groupBy("node").agg(F.min("near").alias("near")).select(
+        "node", F.least("node", "near").alias("root")))
+    if both.isEmpty():
+        return merged
+    into = lambda end, root: merged.select(F.col("node").alias(end), F.col("root").alias(root))
+    above = components(both.where("node < near").join(into("node", "a"), "node").join(into("near", "b"), "near").select("a", "b"))
+    return _stored(merged.join(above.select(F.col("node").alias("root"), F.col("root").alias("top")), "root", "left")
+                       .select("node", F.coalesce("top", "root").alias("root")))
 
 
 def _filter(ids: DataFrame) -> np.ndarray:
@@ -342,8 +387,10 @@ def _common_grams(texts: DataFrame, words: int, documents: int) -> np.ndarray:
     return _filter(counted.where(F.col("n") >= COMMON_SHARE * documents))
 
 
-def _candidates(texts: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Pairs of classes (a, b) that connect all classes with a common index key."""
+def _candidates(texts: DataFrame, known: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
+    """Pairs of classes (a, b) that connect all classes with a common index key that can be similar.
+
+    ``known`` has the columns node, n_shingles and sketch, once for each class."""
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -359,27 +406,39 @@ def _candidates(texts: DataFrame, words: int, percent: int, common: np.ndarray)
             pa.default_memory_pool().release_unused()
             if not sum(len(keys) for keys, _ in found):
                 continue
-            keys, owners, pairs = shared_keys(*map(np.concatenate, zip(*found)))
-            # Keys are sorted, so a bucket is a range of them; pairs already found ride along with one.
+            keys, owners = map(np.concatenate, zip(*found))
+            order = np.argsort(keys)
+            keys, owners = keys[order], owners[order]
+            # Keys are sorted, so a bucket is a range of them.
             ends = np.searchsorted(keys, [(i << 64) // buckets for i in range(1, buckets)]).tolist()
             parts = list(zip([0, *ends], [*ends, len(keys)]))
-            ride = int(keys[0] % np.uint64(buckets))
             yield pa.RecordBatch.from_arrays([
                 pa.array(range(buckets), type=pa.int32()),
                 pa.array([keys[a:b].tobytes() for a, b in parts], type=pa.binary()),
                 pa.array([owners[a:b].tobytes() for a, b in parts], type=pa.binary()),
-                pa.array([pairs.tobytes() if i == ride else None for i in range(buckets)], type=pa.binary()),
-            ], names=["bucket", "keys", "owners", "pairs"])
+            ], names=["bucket", "keys", "owners"])
 
     def match(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.frombuffer(b"".join(x for x in table.column(name).to_pylist() if x), dtype=kind)
-        _, _, pairs = shared_keys(read("keys", np.uint64), read("owners", np.int64))
-        pairs = np.concatenate([pairs.reshape(-1, 2), read("pairs", np.int64).reshape(-1, 2)]).tolist()
-        pairs = np.array(stars(pairs), dtype=np.int64).reshape(-1, 2)
+        read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind)
+        groups, nodes = sharing(read("keys", np.uint64), read("owners", np.int64))
+        return pa.table({"group": groups, "node": nodes})
+
+    def check(table: pa.Table) -> pa.Table:
+        nodes, sizes = table.column("node").to_numpy(), table.column("n_shingles").to_numpy()
+        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint8).reshape(-1, CELLS)
+        groups = table.column("groups").combine_chunks()
+        names, at = groups.flatten().to_numpy(), np.repeat(np.arange(len(nodes)), groups.value_lengths().to_numpy())
+        order = np.argsort(names, kind="stable")
+        borders = np.flatnonzero(np.diff(names[order])) + 1
+        pairs = [(members[i], members[j]) for members in np.split(at[order], borders)
+                 for i, j in possible_pairs(sketches[members], sizes[members], percent)]
+        pairs = np.array(stars(nodes[np.array(pairs, dtype=np.int64).reshape(-1, 2)].tolist()), dtype=np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    indexed = texts.mapInArrow(index, "bucket int, keys binary, owners binary, pairs binary")
-    return indexed.groupBy("bucket").applyInArrow(match, "a long, b long").distinct()
+    indexed = texts.mapInArrow(index, "bucket int, keys binary, owners binary")
+    shared = indexed.groupBy("bucket").applyInArrow(match, "group long, node long").distinct()
+    dealt = shared.groupBy(F.pmod("group", F.lit(buckets)).alias("task"), "node").agg(F.collect_list("group").alias("groups"))
+    return dealt.join(known, "node").groupBy("task").applyInArrow(check, "a long, b long").distinct()
 
 
 def _links(texts: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
@@ -440,14 +499,15 @@ def similar_documents(docs: DataFrame, words: int, percent: int, key: str = "doc
             sets = list(shingles(batch.column(1), words))
             sizes = pa.array([len(s) for s in sets], type=pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(
-                class_ids(sets), type=pa.int64(), mask=np.array([not len(s) for s in sets], dtype=bool))],
-                names=["key", "n_shingles", "node"])
+                class_ids(sets), type=pa.int64(), mask=np.array([not len(s) for s in sets], dtype=bool)), pa.array(
+                [sketch(s).tobytes() for s in sets], type=pa.binary())], names=["key", "n_shingles", "node", "sketch"])
 
     kind = docs.schema[key].dataType.simpleString()
     known = materialize(docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).mapInArrow(
-        describe, f"key {kind}, n_shingles long, node long"))
+        describe, f"key {kind}, n_shingles long, node long, sketch binary"))
     common = _common_grams(texts, words, known.count())
-    groups = components(_candidates(texts, words, percent, common)).join(
+    sketched = known.select("node", "n_shingles", "sketch").dropDuplicates(["node"])
+    groups = components(_candidates(texts, sketched, words, percent, common)).join(
         known.select("node", "n_shingles").distinct(), "node")
     roots = components(_links(texts, groups, words, percent))
     classes = known.where("node is not null").groupBy("node").agg(F.min("key").alias("least")).join(
