@@ -95,3 +95,20 @@ def test_grid_search_takes_any_estimator(spark):
     got = {r["param_id"]: r for r in scores.collect()}
     assert got[2]["mean_metric"] >= got[1]["mean_metric"] and got[2]["is_best"]
     assert best.getRegParam() == 0.0
+
+
+def test_models_share_rows(spark):
+    rng = np.random.default_rng(7)
+    x, fold = np.column_stack([np.ones(90), rng.normal(size=(90, 2))]), np.arange(90) % 3
+    y = np.where(x[:, 1] > 0, 1.0, -1.0)
+    rows = spark.createDataFrame([(int(f), v.tolist(), float(t)) for f, v, t in zip(fold, x, y)],
+                                 "part int, features array<double>, y double")
+    roles = {f: {m: "validation" if m == f else "subtrain" for m in range(3)} for f in range(3)}
+    for task_rows in (20, 1000):
+        got = {(r["model"], r["iteration"], r["set_name"]): r["loss"]
+               for r in L.descend(rows, roles, 5, 0.1, task_rows=task_rows).collect()}
+        for m in range(3):
+            sets = {"subtrain": (x[fold != m], y[fold != m]), "validation": (x[fold == m], y[fold == m])}
+            _, want = L.logistic_gd_path(*sets["subtrain"], 5, 0.1, sets)
+            for name, losses in want.items():
+                assert np.allclose([got[(m, t + 1, name)] for t in range(5)], losses, atol=1e-12)
