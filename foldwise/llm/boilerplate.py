@@ -29,7 +29,7 @@ SPLIT = 100
 BLANKS = " \t\n\x0b\f\r"
 
 # Markup whose content is not text, tags that end a line, and all other tags.
-HIDDEN = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>"
+HIDDEN = r"(?is)<(?:!--.*?-->|(script|style)\b.*?</\1\s*>)"
 LINE_ENDS = r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|html|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>"
 TAG = r"<[^<>]*>"
 

@@ -55,6 +55,10 @@ def page_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages").select(
         "page_id", F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
         .alias("host"), boilerplate.page_text(F.col("html")).alias("text"))
+    # Lines are counted first and cut later; markup is costly to take off, so texts are kept for both.
+    path = job_dir(spark, "page-texts")
+    pages.write.parquet(path)
+    pages = spark.read.schema(pages.schema).parquet(path)
     return boilerplate.remove_frequent_lines(pages, "text", "host", removed="n_removed")
 
 
