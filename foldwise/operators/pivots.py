@@ -28,6 +28,8 @@ from foldwise.session import materialize, ship_package
 
 # Training rows a pivot stands for on average, and the most pivots there are.
 CELL_ROWS, MOST_PIVOTS = 256, 512
+# Rows whose distances to all pivots are held at once.
+ROWS_AT_ONCE = 1024
 # Share by which bounds are widened, well above the rounding of distances.
 SLACK = 1e-6
 
@@ -52,8 +54,10 @@ def _cells(train: DataFrame, pivots: np.ndarray, k: int, by: Sequence[str]) -> t
     by the value that excludes them."""
     def place(batches):
         for batch in batches:
-            away = _distances(_stack(batch["features"]), pivots) if len(batch) else np.zeros((0, 1))
-            yield batch.assign(cell=away.argmin(axis=1).astype(np.int32), away=away.min(axis=1))
+            for s in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.iloc[s:s + ROWS_AT_ONCE]
+                away = _distances(_stack(part["features"]), pivots)
+                yield part.assign(cell=away.argmin(axis=1).astype(np.int32), away=away.min(axis=1))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in train.schema.fields)
     placed = materialize(train.mapInPandas(place, f"{schema}, cell int, away double"))
@@ -91,11 +95,12 @@ def _needed(about: pd.DataFrame, pivots: np.ndarray, k: int, by: Sequence[str]):
                 if key not in known:
                     known[key] = cells_of(key[:-1], key[-1])
                 cells, reach, radius = known[key]
-                if len(cells):
-                    away = _distances(_stack(part["features"]), pivots[cells])
+                for s in range(0, len(part) if len(cells) else 0, ROWS_AT_ONCE):
+                    some = part.iloc[s:s + ROWS_AT_ONCE]
+                    away = _distances(_stack(some["features"]), pivots[cells])
                     limit = (away + reach).min(axis=1, keepdims=True)
                     wanted = away - radius <= limit + SLACK * (1 + away)
-                    for i, row in zip(part["_at"], wanted):
+                    for i, row in zip(some["_at"], wanted):
                         found[i] = cells[row].tolist()
             yield batch.assign(cells=found)
 
