@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
 from foldwise.operators import splits
-from foldwise.operators.ranking import fold_of_rank, kfold_by_hash, kfold_by_key, rank_by_hash, rank_by_key
+from foldwise.operators.ranking import fold_of_rank, global_rank, kfold_by_hash, kfold_by_key, rank_by_hash, rank_by_key
+from foldwise.session import join_rows
 
 
 def test_fold_sizes_follow_the_longer_first_rule(spark):
@@ -149,3 +150,20 @@ def test_repeated_ids_share_a_fold_and_empty_tables_stay_empty(spark):
     pairs = {(r["row_id"], r["fold_id"]) for r in kfold_by_hash(df, "row_id", 4).collect()}
     assert len(pairs) == 10
     assert kfold_by_hash(df.limit(0), "row_id", 4).count() == 0 == kfold_by_key(df.limit(0), "row_id", 4).count()
+
+
+def test_tables_of_rows_are_not_sent_through_the_driver(spark):
+    rows = spark.range(1_000).selectExpr("id AS row_id", "id % 3 AS g")
+    pairs = join_rows(rows, rows.selectExpr("row_id", "g", "row_id * 2 AS twice"), ["g", "row_id"])
+    for df in (pairs, rank_by_hash(rows, "row_id", 1, ["g"]), rank_by_key(rows, "row_id", ["g"])):
+        assert df.count() == 1_000
+        assert "SortMergeJoin" in df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_ranked_in_one_task_are_bounded(spark):
+    rows = spark.range(20_000).selectExpr("id AS row_id")
+    ranked = global_rank(rows, ["row_id"], F.expr("row_id div 10"), task_rows=1_000)
+    assert ranked.where("rank <> row_id").count() == 0
+    held = ranked.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert held < 2_000
